@@ -40,8 +40,10 @@ def conflicting_refetches(feed_rows: DataFrame) -> DataFrame:
     """Team-games reported with different scores in different fetches.
 
     ``feed_rows`` are parsed feed rows with ``response_id`` and ``event_index``.
+    Versions are ordered by response, then event, then home row first (a team
+    listed on both sides of one event has two rows there).
     """
-    order = F.struct("response_id", "event_index")
+    order = F.struct("response_id", "event_index", (F.lit(1) - F.col("is_home")).alias("side"))
     version = F.struct("response_id", "team_score", "opponent_score")
     g = feed_rows.groupBy("game_id", "team_id").agg(
         F.count_distinct("team_score", "opponent_score").cast("bigint").alias("versions"),
