@@ -283,7 +283,7 @@ def zone_names(lookups: DataFrame) -> DataFrame:
         lookups.withColumn("_v", v)
         .where(ok)
         .groupBy("latitude", "longitude")
-        .agg(F.max_by(tz.try_cast("string"), F.col("fetched_at")).alias("zone"))
+        .agg(F.max_by(tz.try_cast("string"), F.struct("fetched_at", "query")).alias("zone"))
     )
 
 
