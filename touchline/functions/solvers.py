@@ -1,0 +1,57 @@
+"""Per-group numeric kernels run inside ``applyInPandas`` tasks.
+
+The module is registered with cloudpickle for pickling by value, so Python
+workers can run these kernels even where the package itself is not installed.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def solve_component_ratings(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Least-squares ratings of one component from its pair table.
+
+    Rows: t, o (t != o), n (games with t as the representing side), m (sum of
+    margins). Normal equations: L r = b with L the weighted Laplacian and b
+    each team's margin sum (as t) minus (as o); solved by conjugate gradients
+    in the sum-zero subspace, where L is positive definite.
+    """
+    teams = np.unique(np.concatenate([pdf["t"].to_numpy(), pdf["o"].to_numpy()]))
+    idx = {t: i for i, t in enumerate(teams)}
+    ti = np.array([idx[t] for t in pdf["t"]], dtype=np.int64)
+    oi = np.array([idx[o] for o in pdf["o"]], dtype=np.int64)
+    n = pdf["n"].to_numpy(dtype=np.float64)
+    m = pdf["m"].to_numpy(dtype=np.float64)
+    k = len(teams)
+    deg = np.bincount(ti, n, k) + np.bincount(oi, n, k)
+    b = np.bincount(ti, m, k) - np.bincount(oi, m, k)
+
+    def lap(x: np.ndarray) -> np.ndarray:
+        d = n * (x[ti] - x[oi])
+        return np.bincount(ti, d, k) - np.bincount(oi, d, k)
+
+    x = np.zeros(k)
+    r = b - b.mean()
+    p = r.copy()
+    rs = r @ r
+    for _ in range(20 * k + 100):
+        if rs <= 1e-26 * max(1.0, (b @ b)):
+            break
+        ap = lap(p)
+        alpha = rs / (p @ ap)
+        x += alpha * p
+        r -= alpha * ap
+        r -= r.mean()
+        rs_new = r @ r
+        p = r + (rs_new / rs) * p
+        rs = rs_new
+    x -= x.mean()
+    games = deg
+    return pd.DataFrame({"team_id": teams.astype(np.int64), "rating": x, "games": games.astype(np.int64)})
