@@ -12,7 +12,9 @@ def _plan(df) -> str:
 
 def test_unified_broadcasts_checked_dimensions(spark, data_dir):
     src = f"{data_dir}/sf0.001"
-    u = layers.unified(spark, src)
+    u = enrich.build_unified(
+        layers.clean_scoreboard(spark, src), layers.clean_teams(spark, src), layers.clean_venues(spark, src)
+    )
     plan = _plan(u)
     assert plan.count("BroadcastHashJoin") >= 3
     fact_smj = [line for line in plan.splitlines()

@@ -275,17 +275,48 @@ def strength_of_schedule(games: DataFrame, max_rows: int | None = None) -> DataF
 def rolling_form(games: DataFrame, window_size: int = 5) -> DataFrame:
     """Per team-game: the team's form over its last ``window_size`` games by date.
 
-    Runs as a bounded-frame window per team, which Spark evaluates in one
-    sorted pass over each team's rows.
+    A team's history is ordered by (date, game_id). Rather than one window
+    partition per team (one touring team holds a tenth of all rows), the
+    history is cut into pieces by kick-off time:
+
+    1. rows per (team, kick-off) are counted with a map-side-combined
+       aggregate, and a running sum over that small table gives each piece
+       its starting game number;
+    2. the last ``window_size - 1`` rows of every piece are the only rows a
+       later piece can need, so they form a small "halo" table, indexed by
+       their game number;
+    3. every piece is windowed together with the halo rows that precede it,
+       so each window partition holds one kick-off's games plus a few rows.
     """
+    back = window_size - 1
     order = [F.col("date"), F.col("game_id")]
-    w_all = Window.partitionBy("team_id").orderBy(*order)
-    w = w_all.rowsBetween(-(window_size - 1), Window.currentRow)
     diff = F.col("team_score") - F.col("opponent_score")
-    return games.select(
-        "game_id", "team_id",
-        F.row_number().over(w_all).cast("bigint").alias("game_number"),
+    rows = games.select("game_id", "team_id", "date", diff.alias("_d"))
+    pieces = rows.groupBy("team_id", "date").agg(F.count(F.lit(1)).alias("_n"))
+    w_team = Window.partitionBy("team_id").orderBy("date")
+    pieces = pieces.withColumn("_base", F.coalesce(F.sum("_n").over(w_team.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    w_piece = Window.partitionBy("team_id", "date").orderBy(*order)
+    numbered = rows.join(pieces.select("team_id", "date", "_base"), ["team_id", "date"]).withColumn(
+        "game_number", (F.col("_base") + F.row_number().over(w_piece)).cast("bigint")
+    )
+    # the last `back` rows of each piece, by game number
+    halo = numbered.withColumn("_rev", F.row_number().over(
+        Window.partitionBy("team_id", "date").orderBy(*[c.desc() for c in order]))
+    ).where(F.col("_rev") <= back).select("team_id", "game_number", "_d")
+    # each piece needs game numbers base-back .. base-1 of its team
+    wanted = pieces.select("team_id", F.col("date").alias("_for"), "_base").withColumn(
+        "game_number", F.explode(F.sequence(F.col("_base") - back + 1, F.col("_base")))
+    ).where(F.col("game_number") >= 1)
+    carried = wanted.join(halo, ["team_id", "game_number"]).select(
+        F.lit(None).cast("bigint").alias("game_id"), "team_id", F.col("_for").alias("date"), "game_number", "_d",
+        F.lit(True).alias("_halo"),
+    )
+    own = numbered.select("game_id", "team_id", "date", "game_number", "_d", F.lit(False).alias("_halo"))
+    w = Window.partitionBy("team_id", "date").orderBy("game_number").rowsBetween(-back, Window.currentRow)
+    framed = own.unionByName(carried).select(
+        "game_id", "team_id", "game_number", "_halo",
         F.count(F.lit(1)).over(w).cast("int").alias("window_games"),
-        F.avg(diff).over(w).alias("last5_point_diff"),
-        F.sum(F.when(diff > 0, 1).otherwise(0)).over(w).cast("int").alias("last5_wins"),
+        F.avg("_d").over(w).alias("last5_point_diff"),
+        F.sum(F.when(F.col("_d") > 0, 1).otherwise(0)).over(w).cast("int").alias("last5_wins"),
     )
+    return framed.where(~F.col("_halo")).drop("_halo")

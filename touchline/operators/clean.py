@@ -96,6 +96,37 @@ def enforce_contract(df: DataFrame, contract: Contract, stage: str = "before_cle
             )
 
 
+def check_columns(df: DataFrame, contract: Contract, stage: str = "before_cleaning") -> None:
+    """Raise when a required column is absent (a schema check, no data read)."""
+    missing = [c for c in contract.required_columns if c not in df.columns]
+    if missing:
+        raise ContractViolation(f"[{contract.table_name}/{stage}] missing required columns: {missing}")
+
+
+def observed_nulls(df: DataFrame, contract: Contract):
+    """Attach an observation counting NULLs of the non-nullable columns.
+
+    Returns ``(df, observation)``; the counts are filled in by whatever
+    action consumes ``df`` (for example the write of the cleaned table), so
+    the check costs no extra pass over the data.
+    """
+    from pyspark.sql import Observation
+
+    cols = [c for c in contract.non_nullable if c in df.columns]
+    obs = Observation(f"nulls_{contract.table_name}")
+    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in cols] or [F.count(F.lit(1)).alias("_rows")]
+    return df.observe(obs, *aggs), obs
+
+
+def raise_on_nulls(counts: dict, contract: Contract, stage: str = "before_cleaning") -> None:
+    for c in contract.non_nullable:
+        n = counts.get(c, 0)
+        if n:
+            raise ContractViolation(
+                f"[{contract.table_name}/{stage}] column '{c}' has {n} nulls but is non-nullable"
+            )
+
+
 def coerce(df: DataFrame, contract: Contract) -> DataFrame:
     """Parse the contract's integer, double and date columns; others stay as they are."""
     present = set(df.columns)
@@ -145,6 +176,54 @@ def parse_and_filter(prepared: DataFrame, contract: Contract) -> DataFrame:
     return drop_missing(coerce(prepared, contract), contract)
 
 
+def first_valid_per_key(prepared: DataFrame, contract: Contract) -> DataFrame:
+    """Steps 4-6 with a single shuffle and the parsing after it.
+
+    Only the key columns are parsed before the shuffle (they decide where a
+    row goes); every other column is parsed after it, spread over all shuffle
+    partitions instead of the few tasks that scan large source files. Rows
+    whose key does not parse can never be kept, so they get a per-row salt and
+    cannot pile up in one partition. The window is ordered valid-first, then
+    by input order, so its first row is the first valid row of the key.
+    """
+    keys = [k for k in contract.dedupe_subset if k in prepared.columns]
+    if not keys:
+        return parse_and_filter(prepared, contract)
+    key_contract = Contract(contract.table_name, tuple(keys), integer_columns=tuple(
+        k for k in keys if k in contract.integer_columns), double_columns=tuple(
+        k for k in keys if k in contract.double_columns), date_columns=tuple(k for k in keys if k in contract.date_columns))
+    keyed = coerce(prepared, key_contract)
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    keyed = keyed.withColumn("_salt", F.when(any_null, F.xxhash64(F.col(ORD))).otherwise(F.lit(0).cast("bigint")))
+    shuffled = keyed.repartition(*keys, "_salt")
+    rest = Contract(
+        contract.table_name, contract.columns,
+        integer_columns=tuple(c for c in contract.integer_columns if c not in keys),
+        double_columns=tuple(c for c in contract.double_columns if c not in keys),
+        date_columns=tuple(c for c in contract.date_columns if c not in keys),
+    )
+    typed = coerce(shuffled, rest).withColumn("_valid", valid_row(shuffled, contract))
+    w = Window.partitionBy(*keys, "_salt").orderBy(F.col("_valid").desc(), F.col(ORD))
+    ranked = typed.withColumn("_rn", F.row_number().over(w))
+    return ranked.where((F.col("_rn") == 1) & F.col("_valid")).drop("_rn", "_valid", "_salt")
+
+
+def clean_table_observed(raw: DataFrame, contract: Contract):
+    """Clean with the contract check folded into the consuming action.
+
+    Returns ``(clean, observation)``: the caller writes ``clean`` to a staging
+    location, then calls ``raise_on_nulls(observation.get, contract)`` before
+    publishing it. Absent required columns still fail immediately.
+    """
+    prepared = prepare(raw, contract)
+    check_columns(prepared, contract)
+    observed, obs = observed_nulls(prepared, contract)
+    kept = first_valid_per_key(observed, contract)
+    return kept.select(*[c for c in contract.columns if c in kept.columns], ORD), obs
+
+
 def clean_table(raw: DataFrame, contract: Contract, check: bool = True, keep_order: bool = False) -> DataFrame:
     """Clean one raw layer against ``contract``.
 
@@ -155,7 +234,7 @@ def clean_table(raw: DataFrame, contract: Contract, check: bool = True, keep_ord
     prepared = prepare(raw, contract)
     if check:
         enforce_contract(prepared, contract)
-    kept = dedupe_first(parse_and_filter(prepared, contract), [k for k in contract.dedupe_subset if k in prepared.columns])
+    kept = first_valid_per_key(prepared, contract)
     cols = [c for c in contract.columns if c in kept.columns]
     return kept.select(*cols, *([ORD] if keep_order else []))
 

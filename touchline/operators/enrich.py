@@ -31,22 +31,27 @@ def broadcast_limit(spark) -> int:
     return int(spark.conf.get("touchline.broadcast.maxRows", str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(dim)`` when its counted size is within the limit, else ``dim``.
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``dim``'s counted row count is within the broadcast limit.
 
     The count is one small action over the (already deduplicated) dimension.
     """
     limit = broadcast_limit(dim.sparkSession) if max_rows is None else max_rows
-    n = dim.count()
-    return F.broadcast(dim) if n <= limit else dim
+    return dim.count() <= limit
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int | None = None, fits: bool | None = None) -> DataFrame:
+    """``broadcast(dim)`` when its size is within the limit, else ``dim``."""
+    ok = fits_broadcast(dim, max_rows) if fits is None else fits
+    return F.broadcast(dim) if ok else dim
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   prefix: str = "", max_rows: int | None = None) -> DataFrame:
+                   prefix: str = "", max_rows: int | None = None, fits: bool | None = None) -> DataFrame:
     """Left-join ``dim`` on ``fact_key = dim_key``; add its other columns, prefixed."""
     renamed = dim.toDF(*[f"{prefix}{c}" for c in dim.columns])
     key = f"{prefix}{dim_key}"
-    side = sized_broadcast(renamed, max_rows)
+    side = sized_broadcast(renamed, max_rows, fits)
     return fact.join(side, fact[fact_key] == side[key], "left").drop(side[key])
 
 
@@ -60,8 +65,10 @@ def build_unified(fact: DataFrame, teams: DataFrame, venues: DataFrame,
     """
     extra = [c for c in fact.columns if c not in SCOREBOARD_COLUMNS]
     f = fact.withColumnRenamed("venue_name", "venue_name_x")
-    f = join_dimension(f, teams.select(*TEAMS.columns), "team_id", "team_id", "team_", max_rows)
-    f = join_dimension(f, teams.select(*TEAMS.columns), "opponent_id", "team_id", "opp_", max_rows)
+    t = teams.select(*TEAMS.columns)
+    small = fits_broadcast(t, max_rows)
+    f = join_dimension(f, t, "team_id", "team_id", "team_", max_rows, small)
+    f = join_dimension(f, t, "opponent_id", "team_id", "opp_", max_rows, small)
     v = venues.select(*VENUES.columns).withColumnRenamed("venue_name", "venue_name_y")
     v = sized_broadcast(v, max_rows)
     f = f.join(v, f["venue_id"] == v["venue_id"], "left").drop(v["venue_id"])
@@ -74,9 +81,10 @@ def match_rates(fact: DataFrame, teams: DataFrame, venues: DataFrame,
     t_keys = teams.select(F.col("team_id").alias("_tk"), F.lit(True).alias("_t"))
     o_keys = teams.select(F.col("team_id").alias("_ok"), F.lit(True).alias("_o"))
     v_keys = venues.select(F.col("venue_id").alias("_vk"), F.lit(True).alias("_v"))
+    small = fits_broadcast(t_keys, max_rows)
     f = fact.select("team_id", "opponent_id", "venue_id")
-    f = f.join(sized_broadcast(t_keys, max_rows), F.col("team_id") == F.col("_tk"), "left")
-    f = f.join(sized_broadcast(o_keys, max_rows), F.col("opponent_id") == F.col("_ok"), "left")
+    f = f.join(sized_broadcast(t_keys, max_rows, small), F.col("team_id") == F.col("_tk"), "left")
+    f = f.join(sized_broadcast(o_keys, max_rows, small), F.col("opponent_id") == F.col("_ok"), "left")
     f = f.join(sized_broadcast(v_keys, max_rows), F.col("venue_id") == F.col("_vk"), "left")
     agg = f.agg(
         F.count(F.lit(1)).alias("fact_rows"),

@@ -1,23 +1,89 @@
-"""The data layers of a refresh, composed lazily from the source tables.
+"""The data layers of a refresh, composed from the source tables.
 
 raw (text, with an ordering column) -> clean (typed, one row per key)
 -> unified (fact joined to both dimension roles) -> outcomes (point_diff,
-is_win). Each function returns a DataFrame and triggers no work, except the
-cleaners' contract check and the dimension size checks.
+is_win).
+
+The clean and unified layers are materialized once per source snapshot: the
+first job that needs one writes it as Parquet below the checkpoint folder,
+keyed by a fingerprint of the source files (paths, sizes, modification
+times), and every later job reads it back. Changed sources get a new
+fingerprint and so a fresh build; without a checkpoint folder the layers are
+simply computed in place. A layer is written only after its contract check
+passed, so a stored layer is always a valid one.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import clean, enrich, filters, ingest
 from touchline.operators.contracts import SCOREBOARD, TEAMS, VENUES
-from touchline.sources.tables import read_archive, read_table
+from touchline.sources import files
+from touchline.sources.tables import SOURCE_TABLES, read_archive, read_table, table_path
 
 ORD = clean.ORD
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    parts = [source_dir.rstrip("/")]
+    for t in SOURCE_TABLES:
+        parts.append(f"{t}:{files.snapshot(spark, table_path(source_dir, t))}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
+
+
+def _layer_root(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
+def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=None) -> DataFrame:
+    """Read layer ``name`` for this source snapshot, building it first if needed.
+
+    ``build`` returns the layer; ``verify`` (optional) runs after the staged
+    write and raises to reject it, in which case the staging folder is removed
+    and nothing is published. Publishing is a folder rename, so readers never
+    see a partial layer.
+    """
+    root = _layer_root(spark)
+    if not root:
+        return build()
+    path = f"{root}/touchline/layers/{source_fingerprint(spark, source_dir)}/{name}"
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        staging = f"{path}.staging-{uuid.uuid4().hex}"
+        build().write.mode("overwrite").parquet(staging)
+        try:
+            if verify is not None:
+                verify()
+        except Exception:
+            files.delete_own(spark, staging)
+            raise
+        if files.exists(spark, path):
+            # another run published this snapshot first; keep theirs
+            files.delete_own(spark, staging)
+        else:
+            files.rename(spark, staging, path)
+    return spark.read.parquet(path)
+
+
+def _clean_layer(spark: SparkSession, source_dir: str, name: str, raw_fn, contract) -> DataFrame:
+    """A clean layer whose contract check rides along with its one write."""
+    if _layer_root(spark) is None:
+        return clean.clean_table(raw_fn().select(*contract.columns, ORD), contract, keep_order=True)
+    state = {}
+
+    def build() -> DataFrame:
+        df, state["obs"] = clean.clean_table_observed(raw_fn().select(*contract.columns, ORD), contract)
+        return df
+
+    return materialized(spark, source_dir, name, build,
+                        verify=lambda: clean.raise_on_nulls(state["obs"].get, contract))
+
+
 def feed_in_range(feed: DataFrame, seasons: tuple[int, int] | None = None,
                   seasontypes: tuple[int, ...] | None = None,
                   weeks: tuple[int, int] | None = None) -> DataFrame:
@@ -80,24 +146,34 @@ def raw_venues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_scoreboard(spark: SparkSession, source_dir: str, keep_order: bool = False,
                      feed: DataFrame | None = None) -> DataFrame:
-    raw = raw_scoreboard(spark, source_dir, feed).select(*SCOREBOARD.columns, ORD)
-    return clean.clean_table(raw, SCOREBOARD, keep_order=keep_order)
+    """The clean scoreboard (``_ord`` kept on request); ``feed`` restricts the fetches."""
+    def build() -> DataFrame:
+        raw = raw_scoreboard(spark, source_dir, feed).select(*SCOREBOARD.columns, ORD)
+        return clean.clean_table(raw, SCOREBOARD, keep_order=True)
+
+    if feed is not None:
+        df = build()
+    else:
+        df = _clean_layer(spark, source_dir, "clean_scoreboard", lambda: raw_scoreboard(spark, source_dir), SCOREBOARD)
+    return df.select(*SCOREBOARD.columns, *([ORD] if keep_order else []))
 
 
 def clean_teams(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.clean_table(raw_teams(spark, source_dir).select(*TEAMS.columns, ORD), TEAMS)
+    return _clean_layer(spark, source_dir, "clean_teams", lambda: raw_teams(spark, source_dir), TEAMS).select(*TEAMS.columns)
 
 
 def clean_venues(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.clean_table(raw_venues(spark, source_dir).select(*VENUES.columns, ORD), VENUES)
+    return _clean_layer(spark, source_dir, "clean_venues", lambda: raw_venues(spark, source_dir), VENUES).select(*VENUES.columns)
 
 
 def unified(spark: SparkSession, source_dir: str, keep_order: bool = False) -> DataFrame:
-    return enrich.build_unified(
-        clean_scoreboard(spark, source_dir, keep_order=keep_order),
+    """The unified table (``_ord`` kept on request)."""
+    df = materialized(spark, source_dir, "unified", lambda: enrich.build_unified(
+        clean_scoreboard(spark, source_dir, keep_order=True),
         clean_teams(spark, source_dir),
         clean_venues(spark, source_dir),
-    )
+    ))
+    return df.select(*enrich.UNIFIED_COLUMNS, *([ORD] if keep_order else []))
 
 
 def outcomes(spark: SparkSession, source_dir: str, keep_order: bool = False) -> DataFrame:

@@ -134,7 +134,7 @@ def game_features(games: DataFrame) -> DataFrame:
 
 def win_probability_model(spark: SparkSession, games: DataFrame, model_dir: str) -> DataFrame:
     """Train on seasons up to 2021, store the model, score 2022 and later."""
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -147,6 +147,9 @@ def win_probability_model(spark: SparkSession, games: DataFrame, model_dir: str)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=100)
     model = Pipeline(stages=[assembler, lr]).fit(feats.where(F.col("season") <= TRAIN_LAST_SEASON))
     model.write().overwrite().save(f"{model_dir}/model")
+    # score with the stored model: it carries no training summary, whose
+    # session reference cannot be shipped to tasks once observations ran
+    model = PipelineModel.load(f"{model_dir}/model")
     scored = model.transform(feats.where(F.col("season") > TRAIN_LAST_SEASON)).select(
         "game_id", "team_id", F.element_at(vector_to_array("probability"), 2).alias("p_win"),
     )

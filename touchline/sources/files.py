@@ -27,6 +27,39 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def snapshot(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(file count, total bytes, latest modification time) of a file or folder."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return (0, 0, 0)
+    it = fs.listFiles(p, True)
+    n = size = latest = 0
+    while it.hasNext():
+        st = it.next()
+        n += 1
+        size += st.getLen()
+        latest = max(latest, st.getModificationTime())
+    return (n, size, latest)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomically move ``src`` to ``dst`` (a folder rename on the same file system)."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    parent = d.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging output)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` by writing a sibling file and renaming it."""
     fs, p = _fs(spark, path)
