@@ -67,3 +67,16 @@ def test_win_model_beats_base_rate(spark, data_dir, tmp_folder):
     ll = np.mean([-(r.y * math.log(clip(r.p_win)) + (1 - r.y) * math.log(1 - clip(r.p_win))) for r in joined])
     ll0 = np.mean([-(r.y * math.log(clip(base)) + (1 - r.y) * math.log(1 - clip(base))) for r in joined])
     assert ll <= 0.98 * ll0
+
+
+def test_score_projection_beats_league_mean(spark, data_dir, tmp_folder):
+    games = layers.clean_scoreboard(spark, f"{data_dir}/sf0.01")
+    proj = ratings.score_projection(spark, games, tmp_folder)
+    rows = games.where((F.col("team_id") != F.col("opponent_id")) & F.col("season").isNotNull())
+    mu = rows.where("season <= 2021").agg(F.avg("team_score")).first()[0]
+    held = rows.where("season >= 2022").select("game_id", "team_id", "team_score")
+    joined = proj.join(held, ["game_id", "team_id"]).collect()
+    assert len(joined) == held.count() and joined
+    mae = np.mean([abs(r.projected_points - r.team_score) for r in joined])
+    mae0 = np.mean([abs(mu - r.team_score) for r in joined])
+    assert mae < mae0

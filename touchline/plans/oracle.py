@@ -274,6 +274,19 @@ _QUERIES = {
     "build_unified": f"SELECT {UNIFIED_COLS} FROM unified",
     "team_game_outcomes": f"SELECT {UNIFIED_COLS}, point_diff, is_win FROM outcomes",
     "filtered_team_games": f"SELECT {UNIFIED_COLS}, point_diff, is_win FROM filtered",
+    "preview_rows": f"""SELECT {UNIFIED_COLS}, point_diff, is_win FROM filtered
+        ORDER BY src, pos, sub, side LIMIT 200""",
+    "contract_violations": f"""
+        SELECT 'scoreboard' AS table_name, 'required_column' AS check, c AS column_name, 0 AS violations
+          FROM unnest(['game_id','date','team_id','opponent_id','is_home','team_score','opponent_score']) t(c)
+        UNION ALL SELECT 'teams', 'required_column', c, 0 FROM unnest(['team_id','team_name']) t(c)
+        UNION ALL SELECT 'venues', 'required_column', c, 0 FROM unnest(['venue_id','venue_name']) t(c)
+        UNION ALL SELECT 'scoreboard', 'non_null', c, n FROM (SELECT {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in REQUIRED)} FROM blank_games)
+          UNPIVOT (n FOR c IN ({", ".join(REQUIRED)}))
+        UNION ALL SELECT 'teams', 'non_null', c, n FROM (SELECT count(*) FILTER (WHERE team_id IS NULL) AS team_id,
+          count(*) FILTER (WHERE team_name IS NULL) AS team_name FROM blank_teams) UNPIVOT (n FOR c IN (team_id, team_name))
+        UNION ALL SELECT 'venues', 'non_null', c, n FROM (SELECT count(*) FILTER (WHERE {_miss("venue_id")} IS NULL) AS venue_id,
+          count(*) FILTER (WHERE {_miss("venue_name")} IS NULL) AS venue_name FROM raw_venues) UNPIVOT (n FOR c IN (venue_id, venue_name))""",
     "headline_kpis": """SELECT count(*) AS games, avg(team_score) AS avg_pts_for, avg(opponent_score) AS avg_pts_against,
         avg(is_win) AS win_rate FROM filtered""",
     "weekly_points_for": "SELECT week, avg(team_score) AS avg_points_for FROM filtered GROUP BY week ORDER BY week",

@@ -85,19 +85,20 @@ TRAIN_LAST_SEASON = 2021
 
 
 def prior_form(games: DataFrame) -> DataFrame:
-    """Per (team, kick-off): games, wins and margin sum from strictly earlier games."""
+    """Per (team, kick-off): games, wins, margin, points for and against from
+    strictly earlier games."""
     diff = F.col("team_score") - F.col("opponent_score")
     per_time = games.groupBy("team_id", "date").agg(
         F.count(F.lit(1)).alias("g"),
         F.sum(F.when(diff > 0, 1).otherwise(0)).alias("w"),
         F.sum(diff).alias("d"),
+        F.sum("team_score").alias("f"),
+        F.sum("opponent_score").alias("a"),
     )
     w = Window.partitionBy("team_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     return per_time.select(
         "team_id", "date",
-        F.coalesce(F.sum("g").over(w), F.lit(0)).alias("pg"),
-        F.coalesce(F.sum("w").over(w), F.lit(0)).alias("pw"),
-        F.coalesce(F.sum("d").over(w), F.lit(0)).alias("pd"),
+        *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"p{c}") for c in ("g", "w", "d", "f", "a")],
     )
 
 
@@ -157,5 +158,58 @@ def win_probability_model(spark: SparkSession, games: DataFrame, model_dir: str)
     return spark.read.parquet(f"{model_dir}/scored")
 
 
+def score_projection(spark: SparkSession, games: DataFrame, model_dir: str,
+                     train_last_season: int = TRAIN_LAST_SEASON) -> DataFrame:
+    """Projected points for each side of later seasons' games.
+
+    Features come only from games before kick-off: the side's mean points
+    scored so far, the opponent's mean points allowed so far (both shrunk
+    towards the league mean for short histories) and the home flag. A linear
+    model is fitted on seasons up to ``train_last_season`` and stored; every
+    team-game row of later seasons is scored.
+    """
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rows = games.where(F.col("season").isNotNull() & (F.col("team_id") != F.col("opponent_id")))
+    league = rows.where(F.col("season") <= train_last_season).agg(F.avg("team_score").alias("mu"))
+    form = prior_form(games)
+    me = form.select(F.col("team_id").alias("_t"), F.col("date").alias("_td"),
+                     F.col("pg").alias("t_g"), F.col("pf").alias("t_f"))
+    opp = form.select(F.col("team_id").alias("_o"), F.col("date").alias("_od"),
+                      F.col("pg").alias("o_g"), F.col("pa").alias("o_a"))
+    f = (
+        rows.join(me, (rows["team_id"] == me["_t"]) & (rows["date"] == me["_td"]), "left")
+        .join(opp, (rows["opponent_id"] == opp["_o"]) & (rows["date"] == opp["_od"]), "left")
+        .crossJoin(F.broadcast(league))
+        .fillna(0, ["t_g", "t_f", "o_g", "o_a"])
+    )
+    prior = 3.0
+    feats = f.select(
+        "game_id", "team_id", "season", "is_home", F.col("team_score").cast("double").alias("label"),
+        ((F.col("t_f") + prior * F.col("mu")) / (F.col("t_g") + prior)).alias("x_for"),
+        ((F.col("o_a") + prior * F.col("mu")) / (F.col("o_g") + prior)).alias("x_against"),
+        F.col("is_home").cast("double").alias("x_home"),
+    )
+    stored = f"{model_dir}/features"
+    feats.write.mode("overwrite").parquet(stored)
+    feats = spark.read.parquet(stored)
+    assembler = VectorAssembler(inputCols=["x_for", "x_against", "x_home"], outputCol="features")
+    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-4)
+    Pipeline(stages=[assembler, lr]).fit(feats.where(F.col("season") <= train_last_season)) \
+        .write().overwrite().save(f"{model_dir}/model")
+    model = PipelineModel.load(f"{model_dir}/model")
+    scored = model.transform(feats.where(F.col("season") > train_last_season)).select(
+        "game_id", "team_id", "is_home", F.greatest(F.col("prediction"), F.lit(0.0)).alias("projected_points"),
+    )
+    scored.write.mode("overwrite").parquet(f"{model_dir}/projected")
+    return spark.read.parquet(f"{model_dir}/projected")
+
+
+def score_projection_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return score_projection(spark, layers.clean_scoreboard(spark, source_dir), run_folder(spark, "score_projection_model"))
+
+
 def win_probability_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return win_probability_model(spark, layers.clean_scoreboard(spark, source_dir), run_folder(spark, "win_probability_model"))
