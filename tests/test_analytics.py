@@ -1,4 +1,4 @@
-"""Aggregates against brute-force Python versions on hand-built rows."""
+"""Aggregates against brute-force Python versions on hand-built rows (made up for the tests)."""
 
 from __future__ import annotations
 

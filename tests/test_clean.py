@@ -1,4 +1,7 @@
-"""Contract cleaning: failure on missing values, parsing, first-row dedupe, accounting."""
+"""Contract cleaning: failure on missing values, parsing, first-row dedupe, accounting.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

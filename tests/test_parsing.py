@@ -1,4 +1,4 @@
-"""Lenient parsers on hand-made odd values."""
+"""Lenient parsers on odd values made up for the tests."""
 
 from __future__ import annotations
 

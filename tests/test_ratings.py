@@ -1,4 +1,7 @@
-"""Components, margin ratings and the win model against brute-force checks."""
+"""Components, margin ratings and the models against brute-force checks.
+
+The small game lists are made up for the tests; the model tests use the sample tables.
+"""
 
 from __future__ import annotations
 

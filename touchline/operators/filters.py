@@ -3,7 +3,7 @@
 The cascade is season range, then season types, then week range, then side,
 then team names. Explicit choices become literal predicates, so on a stored
 unified table partitioned by season they prune partitions and reach the
-Parquet scan. Defaults need no driver round trip: a default range or set is
+Parquet scan. Defaults need no collect to the Spark driver: a default range or set is
 exactly "the value is not NULL", except when a column holds no non-NULL value
 at that step, in which case the test is skipped. That exception is decided by
 a one-row aggregate joined back to the rows, which keeps the cascade a single

@@ -41,7 +41,8 @@ def _layer_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
-def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=None) -> DataFrame:
+def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=None,
+                 partition_by: str | None = None) -> DataFrame:
     """Read layer ``name`` for this source snapshot, building it first if needed.
 
     ``build`` returns the layer; ``verify`` (optional) runs after the staged
@@ -55,7 +56,10 @@ def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=
     path = f"{root}/touchline/layers/{source_fingerprint(spark, source_dir)}/{name}"
     if not files.exists(spark, f"{path}/_SUCCESS"):
         staging = f"{path}.staging-{uuid.uuid4().hex}"
-        build().write.mode("overwrite").parquet(staging)
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(staging)
         try:
             if verify is not None:
                 verify()
@@ -167,13 +171,14 @@ def clean_venues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unified(spark: SparkSession, source_dir: str, keep_order: bool = False) -> DataFrame:
-    """The unified table (``_ord`` kept on request)."""
+    """The unified table (``_ord`` kept on request), stored partitioned by season."""
     df = materialized(spark, source_dir, "unified", lambda: enrich.build_unified(
         clean_scoreboard(spark, source_dir, keep_order=True),
         clean_teams(spark, source_dir),
         clean_venues(spark, source_dir),
-    ))
-    return df.select(*enrich.UNIFIED_COLUMNS, *([ORD] if keep_order else []))
+    ), partition_by="season")
+    cols = [F.col(c).cast("bigint").alias(c) if c == "season" else F.col(c) for c in enrich.UNIFIED_COLUMNS]
+    return df.select(*cols, *([ORD] if keep_order else []))
 
 
 def outcomes(spark: SparkSession, source_dir: str, keep_order: bool = False) -> DataFrame:
