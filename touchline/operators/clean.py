@@ -176,7 +176,7 @@ def parse_and_filter(prepared: DataFrame, contract: Contract) -> DataFrame:
     return drop_missing(coerce(prepared, contract), contract)
 
 
-def first_valid_per_key(prepared: DataFrame, contract: Contract) -> DataFrame:
+def first_valid_per_key(prepared: DataFrame, contract: Contract, valid_obs=None) -> DataFrame:
     """Steps 4-6 with a single shuffle and the parsing after it.
 
     Only the key columns are parsed before the shuffle (they decide where a
@@ -205,6 +205,8 @@ def first_valid_per_key(prepared: DataFrame, contract: Contract) -> DataFrame:
         date_columns=tuple(c for c in contract.date_columns if c not in keys),
     )
     typed = coerce(shuffled, rest).withColumn("_valid", valid_row(shuffled, contract))
+    if valid_obs is not None:
+        typed = typed.observe(valid_obs, F.count_if(F.col("_valid")).alias("n"))
     w = Window.partitionBy(*keys, "_salt").orderBy(F.col("_valid").desc(), F.col(ORD))
     ranked = typed.withColumn("_rn", F.row_number().over(w))
     return ranked.where((F.col("_rn") == 1) & F.col("_valid")).drop("_rn", "_valid", "_salt")

@@ -171,12 +171,12 @@ def clean_venues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unified(spark: SparkSession, source_dir: str, keep_order: bool = False) -> DataFrame:
-    """The unified table (``_ord`` kept on request), stored partitioned by season."""
+    """The unified table (``_ord`` kept on request)."""
     df = materialized(spark, source_dir, "unified", lambda: enrich.build_unified(
         clean_scoreboard(spark, source_dir, keep_order=True),
         clean_teams(spark, source_dir),
         clean_venues(spark, source_dir),
-    ), partition_by="season")
+    ))
     cols = [F.col(c).cast("bigint").alias(c) if c == "season" else F.col(c) for c in enrich.UNIFIED_COLUMNS]
     return df.select(*cols, *([ORD] if keep_order else []))
 
