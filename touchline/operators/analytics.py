@@ -52,17 +52,19 @@ def score_histogram(rows: DataFrame, bins: int = HIST_BINS, value: str = "team_s
 
     Bins are half-open except the last, which also holds the maximum; a
     constant column is widened by 0.5 on each side and no data uses 0 to 1.
-    The bounds come from a one-row aggregate; binning is a per-row expression
-    and the count a tiny group-by, so nothing is collected.
+    The bounds come from a one-row aggregate used as a scalar subquery;
+    binning is a per-row expression and the count a tiny group-by, so nothing
+    is collected and nothing is joined.
     """
     spark = rows.sparkSession
     vals = rows.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    b = vals.agg(F.min("x").alias("mn"), F.max("x").alias("mx")).select(
-        F.when(F.col("mn").isNull(), F.lit(0.0)).when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mx").isNull(), F.lit(1.0)).when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    )
+    mn, mx = F.min("x"), F.max("x")
+    bounds = vals.agg(F.struct(
+        F.when(mn.isNull(), F.lit(0.0)).when(mn == mx, mn - 0.5).otherwise(mn).alias("lo"),
+        F.when(mx.isNull(), F.lit(1.0)).when(mn == mx, mx + 0.5).otherwise(mx).alias("hi"),
+    )).scalar()
     n = F.lit(float(bins))
-    lo, hi = F.col("lo"), F.col("hi")
+    lo, hi = F.col("_b.lo"), F.col("_b.hi")
 
     def edge(i: Column) -> Column:
         # edges as lo + i * (hi - lo) / n, the last edge exactly hi
@@ -71,8 +73,8 @@ def score_histogram(rows: DataFrame, bins: int = HIST_BINS, value: str = "team_s
     idx0 = F.least(F.greatest(F.floor((F.col("x") - lo) * (n / (hi - lo))), F.lit(0)), F.lit(bins - 1)).cast("int")
     idx1 = F.when(F.col("x") < edge(idx0), idx0 - 1).otherwise(idx0)
     idx2 = F.when((F.col("x") >= edge(idx1 + 1)) & (idx1 != bins - 1), idx1 + 1).otherwise(idx1)
-    counts = vals.crossJoin(F.broadcast(b)).select(idx2.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(b))
+    counts = vals.withColumn("_b", bounds).select(idx2.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).withColumn("_b", bounds)
     return (
         grid.join(counts, "bin", "left")
         .select(

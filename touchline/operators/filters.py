@@ -6,8 +6,8 @@ unified table partitioned by season they prune partitions and reach the
 Parquet scan. Defaults need no collect to the Spark driver: a default range or set is
 exactly "the value is not NULL", except when a column holds no non-NULL value
 at that step, in which case the test is skipped. That exception is decided by
-a one-row aggregate joined back to the rows, which keeps the cascade a single
-lazy plan.
+a one-row aggregate evaluated as a scalar subquery, which keeps the cascade a
+single lazy plan with no join.
 """
 
 from __future__ import annotations
@@ -62,22 +62,23 @@ def filter_games(games: DataFrame, spec: GameFilter = GameFilter()) -> DataFrame
     # that reach it; the rows reaching a step depend on whether earlier steps
     # were skipped, so all four combinations are counted in one pass.
     s_nn, t_nn, w_nn = (F.col(c).isNotNull() for c in ("season", "seasontype", "week"))
-    flags = games.agg(
-        (F.count_if(s_nn) == 0).alias("_skip_s"),
-        (F.count_if(s_test & t_nn) == 0).alias("_skip_t_s"),
-        (F.count_if(t_nn) == 0).alias("_skip_t_nos"),
-        (F.count_if(s_test & t_test & w_nn) == 0).alias("_w_st"),
-        (F.count_if(s_test & w_nn) == 0).alias("_w_s"),
-        (F.count_if(t_test & w_nn) == 0).alias("_w_t"),
-        (F.count_if(w_nn) == 0).alias("_w_none"),
-    )
-    skip_s = F.col("_skip_s")
-    skip_t = F.when(skip_s, F.col("_skip_t_nos")).otherwise(F.col("_skip_t_s"))
+    flags = games.agg(F.struct(
+        (F.count_if(s_nn) == 0).alias("skip_s"),
+        (F.count_if(s_test & t_nn) == 0).alias("skip_t_s"),
+        (F.count_if(t_nn) == 0).alias("skip_t_nos"),
+        (F.count_if(s_test & t_test & w_nn) == 0).alias("w_st"),
+        (F.count_if(s_test & w_nn) == 0).alias("w_s"),
+        (F.count_if(t_test & w_nn) == 0).alias("w_t"),
+        (F.count_if(w_nn) == 0).alias("w_none"),
+    )).scalar()
+    f = F.col("_flags")
+    skip_s = f["skip_s"]
+    skip_t = F.when(skip_s, f["skip_t_nos"]).otherwise(f["skip_t_s"])
     skip_w = (
-        F.when(~skip_s & ~skip_t, F.col("_w_st"))
-        .when(~skip_s & skip_t, F.col("_w_s"))
-        .when(skip_s & ~skip_t, F.col("_w_t"))
-        .otherwise(F.col("_w_none"))
+        F.when(~skip_s & ~skip_t, f["w_st"])
+        .when(~skip_s & skip_t, f["w_s"])
+        .when(skip_s & ~skip_t, f["w_t"])
+        .otherwise(f["w_none"])
     )
     cond = (skip_s | s_test) & (skip_t | t_test) & (skip_w | w_test)
     if spec.side == "home":
@@ -89,7 +90,7 @@ def filter_games(games: DataFrame, spec: GameFilter = GameFilter()) -> DataFrame
     if spec.teams is not None:
         cond = cond & F.col("team_team_name").isin(*spec.teams)
     cols = games.columns
-    return games.crossJoin(F.broadcast(flags)).where(cond).select(*cols)
+    return games.withColumn("_flags", flags).where(cond).select(*cols)
 
 
 def filter_options(games: DataFrame) -> DataFrame:

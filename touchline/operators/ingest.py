@@ -365,14 +365,24 @@ def response_rejects(feed: DataFrame, source: str) -> DataFrame:
 
 def request_grid(spark, first_season: int = 2020, last_season: int = 2025,
                  seasontypes: tuple[int, ...] = (2,), first_week: int = 1, last_week: int = 17) -> DataFrame:
-    """All requested (season, seasontype, week) cells, built on the executors."""
-    seasons = spark.range(first_season, last_season + 1).select(F.col("id").alias("season"))
-    types = spark.createDataFrame([(int(t),) for t in seasontypes], "seasontype bigint")
-    weeks = spark.range(first_week, last_week + 1).select(F.col("id").alias("week"))
-    return seasons.crossJoin(types).crossJoin(weeks)
+    """All requested (season, seasontype, week) cells, generated from one row."""
+    return expand_grid(spark.range(1).drop("id"), first_season, last_season, seasontypes, first_week, last_week)
 
 
-def feed_coverage(feed: DataFrame, grid: DataFrame) -> DataFrame:
+def expand_grid(rows: DataFrame, first_season: int = 2020, last_season: int = 2025,
+                seasontypes: tuple[int, ...] = (2,), first_week: int = 1, last_week: int = 17) -> DataFrame:
+    """Each row of ``rows`` repeated for every requested cell (generators, no join)."""
+    cols = rows.columns
+    def span(lo: int, hi: int) -> Column:
+        return F.sequence(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"))
+
+    g = rows.select(*cols, F.explode(span(first_season, last_season)).alias("season"))
+    g = g.select(*cols, "season", F.explode(F.array(*[F.lit(int(t)).cast("bigint") for t in seasontypes])).alias("seasontype"))
+    return g.select(*cols, "season", "seasontype", F.explode(span(first_week, last_week)).alias("week"))
+
+
+def feed_coverage(feed: DataFrame, first_season: int = 2020, last_season: int = 2025,
+                  seasontypes: tuple[int, ...] = (2,), first_week: int = 1, last_week: int = 17) -> DataFrame:
     """Fetch and usable counts per league and requested cell, gaps as zeros."""
     p = with_scoreboard_payload(feed)
     cells = p.groupBy("league", "season", "seasontype", "week").agg(
@@ -382,7 +392,7 @@ def feed_coverage(feed: DataFrame, grid: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched_at"),
     )
     leagues = feed.select("league").distinct()
-    full = leagues.crossJoin(grid)
+    full = expand_grid(leagues, first_season, last_season, seasontypes, first_week, last_week)
     return full.join(cells, ["league", "season", "seasontype", "week"], "left").select(
         "league", "season", "seasontype", "week",
         F.coalesce("responses", F.lit(0)).cast("bigint").alias("responses"),

@@ -51,10 +51,9 @@ def common_scorelines(games: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.least("team_score", "opponent_score").alias("low_score"),
     )
     counts = lines.groupBy("high_score", "low_score").agg(F.count(F.lit(1)).cast("bigint").alias("games"))
-    total = counts.agg(F.sum("games").alias("_n"))
+    total = counts.agg(F.sum("games")).scalar()
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("games") >= F.col("_n") * F.lit(min_share))
+        counts.where(F.col("games") >= total * F.lit(min_share))
         .select("high_score", "low_score", "games")
         .orderBy(F.desc("games"), "high_score", "low_score")
     )

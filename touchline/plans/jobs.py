@@ -62,7 +62,7 @@ def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetches and usable fetches per league and requested season-week."""
-    return ingest.feed_coverage(read_table(spark, source_dir, "scoreboard_feed"), ingest.request_grid(spark))
+    return ingest.feed_coverage(read_table(spark, source_dir, "scoreboard_feed"))
 
 
 # ---------------------------------------------------------------- cleaning

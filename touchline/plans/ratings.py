@@ -173,7 +173,7 @@ def score_projection(spark: SparkSession, games: DataFrame, model_dir: str,
     from pyspark.ml.regression import LinearRegression
 
     rows = games.where(F.col("season").isNotNull() & (F.col("team_id") != F.col("opponent_id")))
-    league = rows.where(F.col("season") <= train_last_season).agg(F.avg("team_score").alias("mu"))
+    league_mean = rows.where(F.col("season") <= train_last_season).agg(F.avg("team_score")).scalar()
     form = prior_form(games)
     me = form.select(F.col("team_id").alias("_t"), F.col("date").alias("_td"),
                      F.col("pg").alias("t_g"), F.col("pf").alias("t_f"))
@@ -182,7 +182,7 @@ def score_projection(spark: SparkSession, games: DataFrame, model_dir: str,
     f = (
         rows.join(me, (rows["team_id"] == me["_t"]) & (rows["date"] == me["_td"]), "left")
         .join(opp, (rows["opponent_id"] == opp["_o"]) & (rows["date"] == opp["_od"]), "left")
-        .crossJoin(F.broadcast(league))
+        .withColumn("mu", league_mean)
         .fillna(0, ["t_g", "t_f", "o_g", "o_a"])
     )
     prior = 3.0
