@@ -97,4 +97,4 @@ def test_venue_resolution(spark):
     assert (rows[2].venue_capacity, rows[2].venue_grass, rows[2].venue_lat, rows[2].venue_lon, rows[2].timezone) == (
         "65,000", None, "1.5", "2", None)
     rej = {(r.ref, r.reason, r.http_status) for r in ingest.venue_page_rejects(index, pages).collect()}
-    assert rej == {("missing-url", "missing", None), ("u404", "http_status", 404), ("", "missing", None)}
+    assert rej == {("missing-url", "missing", None), ("u404", "http_status", 404)}

@@ -202,9 +202,9 @@ def venue_items(index: DataFrame) -> DataFrame:
     """Classify every item of every usable venue list.
 
     Output: ``response_id, item_index, url, doc`` where ``url`` is set for a
-    string item or a ``$ref`` object and ``doc`` for an inline, non-empty
-    venue object. Other items (null, numbers, booleans, lists, empty objects)
-    get neither and resolve to nothing.
+    non-empty string item or a ``$ref`` object and ``doc`` for an inline,
+    non-empty venue object. Other items (null, numbers, booleans, lists, empty
+    strings, empty objects) are junk: they get neither and resolve to nothing.
     """
     v = parse_body(F.col("body"))
     lists = (
@@ -220,7 +220,7 @@ def venue_items(index: DataFrame) -> DataFrame:
     return lists.select(
         "response_id",
         F.col("item_index").cast("int").alias("item_index"),
-        F.when(is_str, F.try_variant_get(F.col("item"), "$", "string"))
+        F.when(is_str, F.nullif(F.try_variant_get(F.col("item"), "$", "string"), F.lit("")))
         .when(is_obj & ref.isNotNull(), ref)
         .alias("url"),
         F.when(is_obj & ref.isNull() & (F.size(as_obj) > 0), F.col("item")).alias("doc"),

@@ -168,7 +168,7 @@ venue_items AS (
 ),
 venue_refs AS (
   SELECT response_id, item_index,
-         CASE WHEN json_type(item) = 'VARCHAR' THEN json_extract_string(item, '$')
+         CASE WHEN json_type(item) = 'VARCHAR' THEN nullif(json_extract_string(item, '$'), '')
               WHEN json_type(item) = 'OBJECT' THEN json_extract_string(item, '$."$ref"') END AS url,
          CASE WHEN json_type(item) = 'OBJECT' AND json_extract_string(item, '$."$ref"') IS NULL
                    AND len(json_keys(item)) > 0 THEN item END AS doc
