@@ -432,6 +432,14 @@ _QUERIES = {
         CROSS JOIN (SELECT range::BIGINT AS week FROM range(1, 18)) w
         LEFT JOIN scoreboard_feed f ON f.league = l.league AND f.season = g.season AND f.seasontype = 2 AND f.week = w.week
         GROUP BY 1, 2, 3, 4""",
+    "late_responses": f"""SELECT response_id, league, season, seasontype, week, fetched_at, last_event_date,
+          (epoch_us(fetched_at) - epoch_us(last_event_date)) / 3600000000.0 AS lag_hours
+        FROM (SELECT response_id, league, season, seasontype, week, fetched_at,
+                     list_max(list_transform(json_extract(CASE WHEN {_usable()} THEN body END, '$.events[*]'),
+                       lambda e: {_ts("json_extract_string(e, '$.date')")})) AS last_event_date
+              FROM scoreboard_feed WHERE {_usable()})
+        WHERE last_event_date IS NOT NULL
+          AND (epoch_us(fetched_at) - epoch_us(last_event_date)) / 3600000000.0 > 168""",
     "validate_unified": """SELECT c.check, c.column_name, c.violations, bool_and(c.violations = 0) OVER () AS passed,
           n.rows AS row_count, 33 AS column_count FROM (
           SELECT 'non_empty' AS check, '*' AS column_name, CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS violations FROM unified
