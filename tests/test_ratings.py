@@ -83,3 +83,18 @@ def test_score_projection_beats_league_mean(spark, data_dir, tmp_folder):
     mae = np.mean([abs(r.projected_points - r.team_score) for r in joined])
     mae0 = np.mean([abs(mu - r.team_score) for r in joined])
     assert mae < mae0
+
+
+def test_distributed_ratings_match_per_task_solver(spark):
+    rng = np.random.default_rng(11)
+    games = []
+    for g in range(40):
+        t, o = rng.choice(5, 2, replace=False)
+        games.append((g, int(t) + 1, int(o) + 1, 1, int(rng.integers(0, 40)), int(rng.integers(0, 40))))
+    games += [(100, 20, 21, 1, 10, 3), (101, 21, 22, 1, 7, 7)]
+    df = _games(spark, _pairs(games))
+    local = {r.team_id: (r.rating, r.games) for r in ratings.simple_rating_system(df).collect()}
+    dist = {r.team_id: (r.rating, r.games) for r in ratings.simple_rating_system(df, max_pairs_per_task=0).collect()}
+    assert set(local) == set(dist)
+    for t in local:
+        assert abs(local[t][0] - dist[t][0]) < 1e-6 and local[t][1] == dist[t][1]

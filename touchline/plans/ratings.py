@@ -62,17 +62,91 @@ def team_components_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- margin ratings
 
-def simple_rating_system(games: DataFrame) -> DataFrame:
+DEFAULT_MAX_PAIRS_PER_TASK = 5_000_000
+
+
+def _pair_table(games: DataFrame) -> DataFrame:
+    """One row per ordered (representing team, opponent): games and margin sum."""
     reps = game_representatives(games).where(F.col("team_id") != F.col("opponent_id"))
-    pairs = reps.groupBy(F.col("team_id").alias("t"), F.col("opponent_id").alias("o")).agg(
+    return reps.groupBy(F.col("team_id").alias("t"), F.col("opponent_id").alias("o")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("team_score") - F.col("opponent_score")).alias("m")
     )
+
+
+def _laplacian_apply(pairs: DataFrame, vec: DataFrame, name: str) -> DataFrame:
+    """``team_id, <name>`` = (L v) for the weighted Laplacian of ``pairs``."""
+    v_t = vec.select(F.col("team_id").alias("t"), F.col("v").alias("vt"))
+    v_o = vec.select(F.col("team_id").alias("o"), F.col("v").alias("vo"))
+    d = pairs.join(v_t, "t").join(v_o, "o").select("t", "o", (F.col("n") * (F.col("vt") - F.col("vo"))).alias("d"))
+    contrib = d.select(F.col("t").alias("team_id"), F.col("d")).unionByName(
+        d.select(F.col("o").alias("team_id"), (-F.col("d")).alias("d")))
+    return contrib.groupBy("team_id").agg(F.sum("d").alias(name))
+
+
+def _solve_distributed(pairs: DataFrame, tol: float = 1e-12, max_iter: int = 10_000) -> DataFrame:
+    """Conjugate gradients on L r = b over DataFrames (all components at once).
+
+    b sums to zero over every connected component and CG from zero stays in
+    the range of L, so no per-component constraint is needed until the final
+    centring. Each iteration is one matrix-vector product (a join and a
+    grouped sum over the pair table) plus two dot products; the team vectors
+    are checkpointed every iteration to keep lineage short.
+    """
+    b = pairs.select(F.col("t").alias("team_id"), F.col("m").alias("b")).unionByName(
+        pairs.select(F.col("o").alias("team_id"), (-F.col("m")).alias("b"))).groupBy("team_id").agg(F.sum("b").alias("b"))
+    state = b.select("team_id", F.lit(0.0).alias("x"), F.col("b").cast("double").alias("r"),
+                     F.col("b").cast("double").alias("p")).checkpoint()
+    rs = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
+    bb = rs
+    for _ in range(max_iter):
+        if rs <= tol * max(1.0, bb):
+            break
+        ap = _laplacian_apply(pairs, state.select("team_id", F.col("p").alias("v")), "ap")
+        joined = state.join(ap, "team_id", "left").fillna(0.0, ["ap"]).checkpoint()
+        pap = joined.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        if not pap:
+            break
+        alpha = rs / pap
+        nxt = joined.select(
+            "team_id", (F.col("x") + alpha * F.col("p")).alias("x"), (F.col("r") - alpha * F.col("ap")).alias("r"), "p",
+        ).checkpoint()
+        rs_new = nxt.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
+        beta = rs_new / rs
+        state = nxt.select("team_id", "x", "r", (F.col("r") + beta * F.col("p")).alias("p")).checkpoint()
+        rs = rs_new
+    return state.select("team_id", F.col("x").alias("rating"))
+
+
+def simple_rating_system(games: DataFrame, max_pairs_per_task: int | None = None) -> DataFrame:
+    """Least-squares margin ratings, sum-zero within each connected group.
+
+    Groups whose pair table has at most ``max_pairs_per_task`` rows are solved
+    in one ``applyInPandas`` task each; larger groups go through the
+    distributed conjugate-gradient loop.
+    """
+    spark = games.sparkSession
+    limit = max_pairs_per_task if max_pairs_per_task is not None else int(
+        spark.conf.get("touchline.ratings.maxPairsPerTask", str(DEFAULT_MAX_PAIRS_PER_TASK)))
+    pairs = _pair_table(games).checkpoint()
     comp = connected_components(pairs.select(F.col("t").alias("src"), F.col("o").alias("dst")).unionByName(
         pairs.select(F.col("o").alias("src"), F.col("t").alias("dst"))).distinct())
     tagged = pairs.join(comp.withColumnRenamed("team_id", "t"), "t")
-    return tagged.groupBy("component_id").applyInPandas(
+    sizes = tagged.groupBy("component_id").agg(F.count(F.lit(1)).alias("_pairs"))
+    tagged = tagged.join(sizes, "component_id")
+    small = tagged.where(F.col("_pairs") <= limit).drop("_pairs")
+    local = small.groupBy("component_id").applyInPandas(
         solve_component_ratings, "team_id bigint, rating double, games bigint"
     )
+    big = tagged.where(F.col("_pairs") > limit).drop("_pairs")
+    if big.limit(1).count() == 0:
+        return local
+    raw = _solve_distributed(big.select("t", "o", "n", "m"))
+    centred = raw.join(comp, "team_id").withColumn(
+        "rating", F.col("rating") - F.avg("rating").over(Window.partitionBy("component_id"))
+    )
+    played = big.select(F.col("t").alias("team_id"), "n").unionByName(big.select(F.col("o").alias("team_id"), "n")) \
+        .groupBy("team_id").agg(F.sum("n").cast("bigint").alias("games"))
+    return local.unionByName(centred.join(played, "team_id").select("team_id", "rating", "games"))
 
 
 def simple_rating_system_job(spark: SparkSession, source_dir: str) -> DataFrame:
