@@ -1,0 +1 @@
+"""Column-level helpers: lenient parsers and per-group numeric kernels."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: ingest, cleaning, joins, checks, reports."""

@@ -1,0 +1 @@
+"""Readers and writers: source tables, CSV interchange, fetching, file markers."""
