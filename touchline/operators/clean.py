@@ -226,6 +226,42 @@ def clean_table_observed(raw: DataFrame, contract: Contract):
     return kept.select(*[c for c in contract.columns if c in kept.columns], ORD), obs
 
 
+def clean_table_accounted(raw: DataFrame, contract: Contract):
+    """As ``clean_table_observed``, also observing rows read, valid and kept.
+
+    Returns ``(clean, nulls, counts)``; ``counts.get`` has ``raw``, ``valid``
+    and ``clean`` once the consuming action ran.
+    """
+    from pyspark.sql import Observation
+
+    prepared = prepare(raw, contract)
+    check_columns(prepared, contract)
+    observed, nulls = observed_nulls(prepared, contract)
+    o_raw, o_valid, o_clean = Observation(), Observation(), Observation()
+    counted = observed.observe(o_raw, F.count(F.lit(1)).alias("n"))
+    kept = first_valid_per_key(counted, contract, valid_obs=o_valid)
+    kept = kept.observe(o_clean, F.count(F.lit(1)).alias("n"))
+
+    class _Counts:
+        @property
+        def get(self) -> dict:
+            return {"raw": o_raw.get["n"], "valid": o_valid.get["n"], "clean": o_clean.get["n"]}
+
+    return kept.select(*[c for c in contract.columns if c in kept.columns], ORD), nulls, _Counts()
+
+
+def metrics_row(contract: Contract, counts: dict) -> dict:
+    """The row accounting of one cleaning run as a plain record."""
+    return {
+        "table_name": contract.table_name,
+        "raw_rows": counts["raw"],
+        "raw_columns": len(contract.columns),
+        "dropped_rows_missing_required_values": counts["raw"] - counts["valid"],
+        "dropped_duplicate_rows": counts["valid"] - counts["clean"],
+        "clean_rows": counts["clean"],
+    }
+
+
 def clean_table(raw: DataFrame, contract: Contract, check: bool = True, keep_order: bool = False) -> DataFrame:
     """Clean one raw layer against ``contract``.
 

@@ -18,6 +18,8 @@ from touchline.plans import layers
 from touchline.sources.tables import SCHEMAS, read_table
 
 DEFAULT_FILTER = filters.GameFilter()
+METRIC_COLUMNS = ("table_name", "raw_rows", "raw_columns", "dropped_rows_missing_required_values",
+                  "dropped_duplicate_rows", "clean_rows")
 
 
 # ---------------------------------------------------------------- ingest
@@ -80,7 +82,18 @@ def clean_venues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows read, dropped (unparseable, duplicate) and kept by each cleaner."""
+    """Rows read, dropped (unparseable, duplicate) and kept by each cleaner.
+
+    Reads the accounting each cleaning run stored with its layer; without a
+    layer folder it is computed with one grouped aggregate per table.
+    """
+    records = layers.clean_metrics_records(spark, source_dir)
+    if records is not None:
+        return spark.createDataFrame(
+            [tuple(r[c] for c in METRIC_COLUMNS) for r in records],
+            "table_name string, raw_rows bigint, raw_columns int, dropped_rows_missing_required_values bigint, "
+            "dropped_duplicate_rows bigint, clean_rows bigint",
+        )
     sb = layers.raw_scoreboard(spark, source_dir).select(*SCOREBOARD.columns, layers.ORD)
     tm = layers.raw_teams(spark, source_dir).select(*TEAMS.columns, layers.ORD)
     vn = layers.raw_venues(spark, source_dir).select(*VENUES.columns, layers.ORD)

@@ -41,14 +41,19 @@ def _layer_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
+def layer_path(spark: SparkSession, source_dir: str, name: str) -> str | None:
+    root = _layer_root(spark)
+    return None if root is None else f"{root}/touchline/layers/{source_fingerprint(spark, source_dir)}/{name}"
+
+
 def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=None,
                  partition_by: str | None = None) -> DataFrame:
     """Read layer ``name`` for this source snapshot, building it first if needed.
 
-    ``build`` returns the layer; ``verify`` (optional) runs after the staged
-    write and raises to reject it, in which case the staging folder is removed
-    and nothing is published. Publishing is a folder rename, so readers never
-    see a partial layer.
+    ``build`` returns the layer; ``verify`` (optional) is called with the
+    staging folder after the staged write and raises to reject it, in which
+    case the staging folder is removed and nothing is published. Publishing
+    is a folder rename, so readers never see a partial layer.
     """
     root = _layer_root(spark)
     if not root:
@@ -62,7 +67,7 @@ def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=
         writer.parquet(staging)
         try:
             if verify is not None:
-                verify()
+                verify(staging)
         except Exception:
             files.delete_own(spark, staging)
             raise
@@ -75,17 +80,35 @@ def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=
 
 
 def _clean_layer(spark: SparkSession, source_dir: str, name: str, raw_fn, contract) -> DataFrame:
-    """A clean layer whose contract check rides along with its one write."""
+    """A clean layer whose contract check and row accounting ride along with
+    its one write; the accounting is stored in the layer folder as
+    ``_metrics.json`` (files starting with ``_`` are not data to Parquet)."""
     if _layer_root(spark) is None:
         return clean.clean_table(raw_fn().select(*contract.columns, ORD), contract, keep_order=True)
     state = {}
 
     def build() -> DataFrame:
-        df, state["obs"] = clean.clean_table_observed(raw_fn().select(*contract.columns, ORD), contract)
+        df, state["nulls"], state["counts"] = clean.clean_table_accounted(
+            raw_fn().select(*contract.columns, ORD), contract)
         return df
 
-    return materialized(spark, source_dir, name, build,
-                        verify=lambda: clean.raise_on_nulls(state["obs"].get, contract))
+    def verify(staging: str) -> None:
+        clean.raise_on_nulls(state["nulls"].get, contract)
+        files.write_json_atomic(spark, f"{staging}/_metrics.json", clean.metrics_row(contract, state["counts"].get))
+        files.write_text_atomic(spark, f"{staging}/_notes.txt", f"columns standardized: {', '.join(contract.columns)}\n")
+
+    return materialized(spark, source_dir, name, build, verify=verify)
+
+
+def clean_metrics_records(spark: SparkSession, source_dir: str) -> list[dict] | None:
+    """The stored row accounting of the three cleaning runs (None without a layer folder)."""
+    if _layer_root(spark) is None:
+        return None
+    clean_scoreboard(spark, source_dir)
+    clean_teams(spark, source_dir)
+    clean_venues(spark, source_dir)
+    return [files.read_json(spark, f"{layer_path(spark, source_dir, n)}/_metrics.json")
+            for n in ("clean_scoreboard", "clean_teams", "clean_venues")]
 
 
 def feed_in_range(feed: DataFrame, seasons: tuple[int, int] | None = None,

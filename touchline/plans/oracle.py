@@ -432,6 +432,21 @@ _QUERIES = {
         CROSS JOIN (SELECT range::BIGINT AS week FROM range(1, 18)) w
         LEFT JOIN scoreboard_feed f ON f.league = l.league AND f.season = g.season AND f.seasontype = 2 AND f.week = w.week
         GROUP BY 1, 2, 3, 4""",
+    "clean_run_metrics": f"""
+        SELECT 'scoreboard' AS table_name, (SELECT count(*) FROM raw_games) AS raw_rows, 12 AS raw_columns,
+               (SELECT count(*) FROM raw_games) - (SELECT count(*) FROM valid_games) AS dropped_rows_missing_required_values,
+               (SELECT count(*) FROM valid_games) - (SELECT count(*) FROM clean_games) AS dropped_duplicate_rows,
+               (SELECT count(*) FROM clean_games) AS clean_rows
+        UNION ALL
+        SELECT 'teams', (SELECT count(*) FROM raw_teams), 7,
+               (SELECT count(*) FROM blank_teams WHERE {_int("team_id")} IS NULL),
+               (SELECT count(*) FROM blank_teams WHERE {_int("team_id")} IS NOT NULL) - (SELECT count(*) FROM clean_teams),
+               (SELECT count(*) FROM clean_teams)
+        UNION ALL
+        SELECT 'venues', (SELECT count(*) FROM raw_venues), 10,
+               (SELECT count(*) FROM raw_venues WHERE {_int(_miss("venue_id"))} IS NULL),
+               (SELECT count(*) FROM raw_venues WHERE {_int(_miss("venue_id"))} IS NOT NULL) - (SELECT count(*) FROM clean_venues),
+               (SELECT count(*) FROM clean_venues)""",
     "late_responses": f"""SELECT response_id, league, season, seasontype, week, fetched_at, last_event_date,
           (epoch_us(fetched_at) - epoch_us(last_event_date)) / 3600000000.0 AS lag_hours
         FROM (SELECT response_id, league, season, seasontype, week, fetched_at,
