@@ -69,3 +69,12 @@ def test_rolling_form_window(spark):
         win = diffs[max(0, i - 4): i + 1]
         assert r.game_number == i + 1 and r.window_games == len(win)
         assert abs(r.last5_point_diff - np.mean(win)) < 1e-12 and r.last5_wins == sum(d > 0 for d in win)
+
+
+def test_rolling_form_chunked_matches_single_chunk(spark, data_dir):
+    from touchline.plans import layers
+
+    games = layers.clean_scoreboard(spark, f"{data_dir}/sf0.001")
+    whole = sorted(tuple(r) for r in analytics.rolling_form(games).collect())
+    for chunk in (1, 3, 17):
+        assert sorted(tuple(r) for r in analytics.rolling_form(games, chunk_rows=chunk).collect()) == whole

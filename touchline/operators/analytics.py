@@ -274,48 +274,54 @@ def strength_of_schedule(games: DataFrame, max_rows: int | None = None) -> DataF
     )
 
 
-def rolling_form(games: DataFrame, window_size: int = 5) -> DataFrame:
+ROLLING_CHUNK_ROWS = 1_000_000
+
+
+def rolling_form(games: DataFrame, window_size: int = 5, chunk_rows: int = ROLLING_CHUNK_ROWS) -> DataFrame:
     """Per team-game: the team's form over its last ``window_size`` games by date.
 
     A team's history is ordered by (date, game_id). Rather than one window
-    partition per team (one touring team holds a tenth of all rows), the
-    history is cut into pieces by kick-off time:
+    partition per team (one touring team holds a tenth of all rows), each
+    history is cut into chunks of about ``chunk_rows`` rows:
 
     1. rows per (team, kick-off) are counted with a map-side-combined
-       aggregate, and a running sum over that small table gives each piece
-       its starting game number;
-    2. the last ``window_size - 1`` rows of every piece are the only rows a
-       later piece can need, so they form a small "halo" table, indexed by
-       their game number;
-    3. every piece is windowed together with the halo rows that precede it,
-       so each window partition holds one kick-off's games plus a few rows.
+       aggregate; a running sum over that small table gives every kick-off its
+       starting game number, and whole kick-offs are grouped into chunks by
+       that number;
+    2. the ``window_size - 1`` rows before a chunk's first game are copied
+       into it as a halo (they may come from several small chunks);
+    3. each chunk is windowed with its halo, so a window partition holds at
+       most ``chunk_rows`` rows plus one kick-off's games plus the halo.
     """
     back = window_size - 1
-    order = [F.col("date"), F.col("game_id")]
     diff = F.col("team_score") - F.col("opponent_score")
     rows = games.select("game_id", "team_id", "date", diff.alias("_d"))
     pieces = rows.groupBy("team_id", "date").agg(F.count(F.lit(1)).alias("_n"))
     w_team = Window.partitionBy("team_id").orderBy("date")
-    pieces = pieces.withColumn("_base", F.coalesce(F.sum("_n").over(w_team.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w_piece = Window.partitionBy("team_id", "date").orderBy(*order)
-    numbered = rows.join(pieces.select("team_id", "date", "_base"), ["team_id", "date"]).withColumn(
-        "game_number", (F.col("_base") + F.row_number().over(w_piece)).cast("bigint")
+    pieces = pieces.withColumn(
+        "_base", F.coalesce(F.sum("_n").over(w_team.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("_chunk", F.floor(F.col("_base") / F.lit(chunk_rows)).cast("bigint"))
+    bounds = pieces.groupBy("team_id", "_chunk").agg(
+        F.min("_base").alias("_start"), F.max(F.col("_base") + F.col("_n")).alias("_end")
+    )
+    pieces = pieces.join(bounds.select("team_id", "_chunk", "_end"), ["team_id", "_chunk"])
+    numbered = rows.join(pieces.select("team_id", "date", "_base", "_chunk", "_end"), ["team_id", "date"]).withColumn(
+        "game_number",
+        (F.col("_base") + F.row_number().over(Window.partitionBy("team_id", "date").orderBy("game_id"))).cast("bigint"),
     )
-    # the last `back` rows of each piece, by game number
-    halo = numbered.withColumn("_rev", F.row_number().over(
-        Window.partitionBy("team_id", "date").orderBy(*[c.desc() for c in order]))
-    ).where(F.col("_rev") <= back).select("team_id", "game_number", "_d")
-    # each piece needs game numbers base-back .. base-1 of its team
-    wanted = pieces.select("team_id", F.col("date").alias("_for"), "_base").withColumn(
-        "game_number", F.explode(F.sequence(F.col("_base") - back + 1, F.col("_base")))
+    own = numbered.select("game_id", "team_id", "_chunk", "game_number", "_d", F.lit(False).alias("_halo"))
+    # A chunk needs the `back` game numbers just before its first game. They
+    # are always among the last `back` rows of their own chunks, so both join
+    # sides hold at most `back` rows per chunk.
+    tails = numbered.where(F.col("game_number") > F.col("_end") - back).select("team_id", "game_number", "_d")
+    wanted = bounds.select(
+        "team_id", "_chunk", F.explode(F.sequence(F.col("_start") - back + 1, F.col("_start"))).alias("game_number")
     ).where(F.col("game_number") >= 1)
-    carried = wanted.join(halo, ["team_id", "game_number"]).select(
-        F.lit(None).cast("bigint").alias("game_id"), "team_id", F.col("_for").alias("date"), "game_number", "_d",
-        F.lit(True).alias("_halo"),
+    halo = wanted.join(tails, ["team_id", "game_number"]).select(
+        F.lit(None).cast("bigint").alias("game_id"), "team_id", "_chunk", "game_number", "_d", F.lit(True).alias("_halo"),
     )
-    own = numbered.select("game_id", "team_id", "date", "game_number", "_d", F.lit(False).alias("_halo"))
-    w = Window.partitionBy("team_id", "date").orderBy("game_number").rowsBetween(-back, Window.currentRow)
-    framed = own.unionByName(carried).select(
+    w = Window.partitionBy("team_id", "_chunk").orderBy("game_number").rowsBetween(-back, Window.currentRow)
+    framed = own.unionByName(halo).select(
         "game_id", "team_id", "game_number", "_halo",
         F.count(F.lit(1)).over(w).cast("int").alias("window_games"),
         F.avg("_d").over(w).alias("last5_point_diff"),
