@@ -15,18 +15,29 @@ from touchline.llm.tables import read_table, stored, with_columns_replaced
 LINES_PER_WINDOW = 3
 
 
-def _windows(lines: Column, length: int) -> Column:
-    """(position, key) of every window of ``length`` lines that has more than blanks.
+def _windows(text: Column, length: int) -> Column:
+    """(line, key, key2) of every window of ``length`` lines that has more than blanks.
 
-    The key is two independent hashes, 96 bits, so that unequal windows do not
-    meet even among trillions.
+    The keys are independent hashes, 96 bits together, so that unequal windows
+    do not meet even among trillions.
     """
-    starts = F.when(F.size(lines) >= length, F.sequence(F.lit(0), F.size(lines) - length))
-    text = F.transform(starts, lambda i: F.struct(i.alias("line"), F.array_join(F.slice(lines, i + 1, length), "\n").alias("text")))
-    some = F.filter(text, lambda w: F.trim(F.translate(w["text"], "\n\r\t", "")) != "")
-    return F.transform(
-        some, lambda w: F.struct(w["line"].alias("line"), F.xxhash64(w["text"]).alias("key"), F.hash(w["text"]).alias("key2"))
+
+    def of(lines: Column) -> Column:
+        starts = F.when(F.size(lines) >= length, F.sequence(F.lit(0), F.size(lines) - length))
+        some = F.filter(starts, lambda i: F.exists(F.slice(lines, i + 1, length), lambda line: line["filled"]))
+
+        def window(i: Column) -> Column:
+            inside = F.slice(lines, i + 1, length)
+            return F.struct(i.alias("line"), F.xxhash64(inside["key"]).alias("key"), F.hash(inside["key2"]).alias("key2"))
+
+        return F.transform(some, window)
+
+    hashes = F.transform(
+        F.split(text, "\n"),
+        lambda line: F.struct(F.xxhash64(line).alias("key"), F.hash(line).alias("key2"), line.rlike(r"[^\x20\x09-\x0D]").alias("filled")),
     )
+    # Within the outer transform the lines are hashed once, not again for each window.
+    return F.flatten(F.transform(F.array(hashes), of))
 
 
 def remove_repeated_lines(docs: DataFrame, length: int = LINES_PER_WINDOW) -> DataFrame:
@@ -45,7 +56,7 @@ def remove_repeated_lines(docs: DataFrame, length: int = LINES_PER_WINDOW) -> Da
         F.xxhash64("text").alias("hash"),
         F.col("text"),
     )
-    places = packed.select("doc_id", "hash", F.explode(_windows(lines, length)).alias("w")).select(
+    places = packed.select("doc_id", "hash", F.explode(_windows(F.col("text"), length)).alias("w")).select(
         F.struct("doc_id", "hash", "w.line").alias("place"), "w.key", "w.key2"
     )
     repeated = (
@@ -61,8 +72,13 @@ def remove_repeated_lines(docs: DataFrame, length: int = LINES_PER_WINDOW) -> Da
         .drop("starts")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
+
+    def keep(lines: Column) -> Column:
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # Both sides grow with the corpus, so the plan is the same at every size.
     marked = packed.join(
-        stored(covered, "line-places"), packed.doc_id.eqNullSafe(F.col("d")) & (packed.hash == F.col("h")), "left"
+        stored(covered, "line-places").hint("merge"), packed.doc_id.eqNullSafe(F.col("d")) & (packed.hash == F.col("h")), "left"
     )
     total = F.coalesce(F.size(lines), F.lit(0))
     return with_columns_replaced(
@@ -70,7 +86,7 @@ def remove_repeated_lines(docs: DataFrame, length: int = LINES_PER_WINDOW) -> Da
         docs.columns,
         {
             "text": F.when(F.col("covered").isNull(), F.col("text")).otherwise(
-                F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+                F.transform(F.array(lines), keep)[0]
             ),
             "lines": F.when(F.col("text").isNull(), 0).otherwise(total),
             "lines_removed": F.coalesce(total - F.size(kept), F.lit(0)),
