@@ -174,20 +174,15 @@ def hit_words(hits: Column) -> Column:
     return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-@F.pandas_udf("string")
-def _cut(texts: pd.Series, hits: pd.DataFrame) -> pd.Series:
-    """The texts without the hit words and what stands between them."""
-
-    def cut(text: str, starts: Sequence[int], ends: Sequence[int]) -> str:
-        raw = text.encode()
-        words = [m.span() for m in _WORD.finditer(raw)]
-        kept, at = [], 0
-        for start, end in zip(starts, ends):
-            kept.append(raw[at : words[start][0]])
-            at = words[end - 1][1]
-        return b"".join([*kept, raw[at:]]).decode()
-
-    return pd.Series([cut(t, a, b) for t, a, b in zip(texts, hits["starts"], hits["ends"])], dtype=object)
+def cut(text: str, starts: Sequence[int], ends: Sequence[int]) -> str:
+    """``text`` without the words from ``starts`` up to ``ends`` and what stands between them."""
+    raw = text.encode()
+    words = [m.span() for m in _WORD.finditer(raw)]
+    kept, at = [], 0
+    for start, end in zip(starts, ends):
+        kept.append(raw[at : words[start][0]])
+        at = words[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode()
 
 
 def remove_benchmark_passages(
@@ -195,10 +190,15 @@ def remove_benchmark_passages(
 ) -> DataFrame:
     """``docs`` without passages of ``items``; documents that consist of them
     to more than ``max_share`` of their words go as a whole."""
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, hits: pd.DataFrame) -> pd.Series:
+        return pd.Series([cut(*row) for row in zip(texts, hits["starts"], hits["ends"])], dtype=object)
+
     found = find_hits(docs, items, window)
     hits = F.col("hits")
     kept = found.where(hit_words(hits) <= hits["words"] * max_share)
-    clean = F.when(F.size(hits["starts"]) > 0, _cut(F.col("doc.text"), hits)).otherwise(F.col("doc.text"))
+    clean = F.when(F.size(hits["starts"]) > 0, without(F.col("doc.text"), hits)).otherwise(F.col("doc.text"))
     return with_columns_replaced(kept, docs.columns, {"text": clean}).select(*docs.columns)
 
 

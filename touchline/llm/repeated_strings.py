@@ -16,7 +16,7 @@ Strings are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -155,20 +155,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     return whole.unionByName(single).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-@F.pandas_udf("kept binary, removed long, spans long")
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def cut(text: str, spans: Iterable[tuple[int, int]]) -> tuple[bytes, int, int]:
     """The bytes outside the spans, how many lay inside, and the number of runs they formed."""
-    rows = []
-    for text, found in zip(texts, spans):
-        raw, kept, at, runs = text.encode(), [], 0, 0
-        for start, end in sorted((s["start"], s["end"]) for s in found):
-            if start > at or not runs:
-                kept.append(raw[at:start])
-                runs += 1
-            at = max(at, end)
-        kept = b"".join([*kept, raw[at:]])
-        rows.append((kept, len(raw) - len(kept), runs))
-    return pd.DataFrame(rows, columns=["kept", "removed", "spans"])
+    raw, kept, at, runs = text.encode(), [], 0, 0
+    for start, end in sorted(spans):
+        if start > at or not runs:
+            kept.append(raw[at:start])
+            runs += 1
+        at = max(at, end)
+    rest = b"".join([*kept, raw[at:]])
+    return rest, len(raw) - len(rest), runs
 
 
 def cut_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -180,6 +176,12 @@ def cut_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = AN
     go too. Other columns pass through; ones named like an added column are
     replaced.
     """
+
+    @F.pandas_udf("kept binary, removed long, spans long")
+    def without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [cut(text, [(s["start"], s["end"]) for s in found]) for text, found in zip(texts, spans)]
+        return pd.DataFrame(rows, columns=["kept", "removed", "spans"])
+
     packed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_row"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -187,9 +189,9 @@ def cut_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = AN
     )
     found = stored(repeated_spans(packed.select("doc", "text"), length, anchor), "repeated-spans")
     hit = _touched(packed, found, "left_semi").join(found.hint("merge"), "doc", "left")
-    cut = F.when(F.col("spans").isNotNull(), _cut("text", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))))
+    less = F.when(F.col("spans").isNotNull(), without("text", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))))
     whole = F.struct(F.col("text").cast("binary").alias("kept"), F.lit(0).cast("long").alias("removed"), F.lit(0).cast("long").alias("spans"))
-    both = hit.select("doc_row", F.coalesce(cut, whole).alias("cut")).unionByName(
+    both = hit.select("doc_row", F.coalesce(less, whole).alias("cut")).unionByName(
         _touched(packed, found, "left_anti").select("doc_row", whole.alias("cut"))
     )
     return with_columns_replaced(
