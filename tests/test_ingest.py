@@ -98,3 +98,12 @@ def test_venue_resolution(spark):
         "65,000", None, "1.5", "2", None)
     rej = {(r.ref, r.reason, r.http_status) for r in ingest.venue_page_rejects(index, pages).collect()}
     assert rej == {("missing-url", "missing", None), ("u404", "http_status", 404)}
+
+
+def test_numbers_keep_their_text_and_repeated_keys_do_not_reject(spark):
+    # a made-up response with numbers in several notations and a repeated key
+    body = ('{"note": "a: 1, \\"b\\" 2", "events": [{"id": 7, "id": 8, "date": "d", "competitions": [{"competitors": ['
+            '{"score": 24.0, "team": {"id": 1}}, {"score": 1e2, "team": {"id": 2}}]}]}]}')
+    feed = spark.createDataFrame([(1, 2020, 2, 3, 200, body)], "response_id long, season long, seasontype long, week long, http_status int, body string")
+    home = ingest.flatten_scoreboard(feed).where("is_home = '1'").first()
+    assert (home.game_id, home.team_score, home.opponent_score) == ("8", "24.0", "1e2")

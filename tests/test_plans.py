@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from touchline.operators import analytics, enrich
-from touchline.plans import layers
+from touchline.operators.filters import GameFilter, filter_games
+from touchline.plans import jobs, layers
 
 
 def _plan(df) -> str:
@@ -40,3 +41,25 @@ def test_archive_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(counts)
     scan = [line for line in plan.splitlines() if "scoreboard_raw" in line or "ReadSchema" in line]
     assert scan and all("team_score" not in line for line in scan)
+
+
+def test_a_season_choice_prunes_partitions(spark, data_dir):
+    plan = _plan(jobs.filtered(spark, f"{data_dir}/sf0.001", GameFilter(seasons=(2021, 2021))))
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "2021" in filters.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_filters_skip_absent_columns(spark):
+    games = spark.createDataFrame([(2020, 1), (2021, 2)], "season bigint, week bigint")
+    kept = filter_games(games, GameFilter(seasons=(2021, 2021), seasontypes=(2,), side="home", teams=("A",)))
+    assert [tuple(r) for r in kept.collect()] == [(2021, 2)]
+
+
+def test_a_new_scoreboard_response_leaves_team_and_venue_layers(spark, data_dir, tmp_folder):
+    for table in layers.SOURCE_TABLES:
+        layers.read_table(spark, f"{data_dir}/sf0.001", table).limit(5).write.parquet(f"{tmp_folder}/{table}.parquet")
+    names = ("clean_teams", "clean_venues", "clean_scoreboard")
+    before = {n: layers.layer_path(spark, tmp_folder, n) for n in names}
+    layers.read_table(spark, tmp_folder, "scoreboard_feed").limit(1).write.mode("append").parquet(f"{tmp_folder}/scoreboard_feed.parquet")
+    changed = {n for n in names if layers.layer_path(spark, tmp_folder, n) != before[n]}
+    assert changed == {"clean_scoreboard"}

@@ -85,16 +85,27 @@ def test_score_projection_beats_league_mean(spark, data_dir, tmp_folder):
     assert mae < mae0
 
 
-def test_distributed_ratings_match_per_task_solver(spark):
+def test_long_chains_are_one_component_and_rated_exactly(spark):
+    chain = [(g, g + 1, g + 2, 1, 10 + g % 7, 7) for g in range(230)]
+    df = _games(spark, _pairs(chain))
+    assert {(r.component_id, r.component_size) for r in ratings.team_components(df).collect()} == {(1, 231)}
+    chain = chain[:12]
+    got = {r.team_id: r.rating for r in ratings.simple_rating_system(_games(spark, _pairs(chain))).collect()}
+    for _, t, o, _, a, b in chain:  # every margin of a chain can be met exactly
+        assert abs(got[t] - got[o] - (a - b)) < 1e-6
+    assert abs(sum(got.values())) < 1e-6
+
+
+def test_a_large_connected_league_is_rated_exactly(spark):
     rng = np.random.default_rng(11)
     games = []
-    for g in range(40):
-        t, o = rng.choice(5, 2, replace=False)
-        games.append((g, int(t) + 1, int(o) + 1, 1, int(rng.integers(0, 40)), int(rng.integers(0, 40))))
-    games += [(100, 20, 21, 1, 10, 3), (101, 21, 22, 1, 7, 7)]
-    df = _games(spark, _pairs(games))
-    local = {r.team_id: (r.rating, r.games) for r in ratings.simple_rating_system(df).collect()}
-    dist = {r.team_id: (r.rating, r.games) for r in ratings.simple_rating_system(df, max_pairs_per_task=0).collect()}
-    assert set(local) == set(dist)
-    for t in local:
-        assert abs(local[t][0] - dist[t][0]) < 1e-6 and local[t][1] == dist[t][1]
+    for g in range(2000):
+        t, o = rng.choice(300, 2, replace=False)
+        games.append((g, int(t), int(o), 1, int(rng.integers(0, 40)), int(rng.integers(0, 40))))
+    got = {r.team_id: r.rating for r in ratings.simple_rating_system(_games(spark, _pairs(games))).collect()}
+    ids = sorted(got)
+    a, y = np.zeros((len(games) + 1, len(ids))), np.zeros(len(games) + 1)
+    for i, (_, t, o, _, s1, s2) in enumerate(games):
+        a[i, ids.index(t)], a[i, ids.index(o)], y[i] = 1, -1, s1 - s2
+    a[-1] = 1
+    assert np.abs(np.linalg.lstsq(a, y, rcond=None)[0] - [got[i] for i in ids]).max() < 1e-6

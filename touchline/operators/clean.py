@@ -18,6 +18,8 @@ Spark plans with a partial ``WindowGroupLimit`` on both sides of the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,18 +83,24 @@ def contract_checks(df: DataFrame, contract: Contract) -> DataFrame:
     return req if null_rows is None else req.unionByName(null_rows)
 
 
+def renaming_note(columns: Sequence[str]) -> str:
+    """Which of ``columns`` the cleaner renames to their standard form."""
+    renamed = [f"{c} to {standard_name(c)}" for c in columns if standard_name(c) != c]
+    return f"renamed {', '.join(renamed)}" if renamed else "all column names were in standard form"
+
+
 def enforce_contract(df: DataFrame, contract: Contract, stage: str = "before_cleaning") -> None:
     """Raise ``ContractViolation`` on the first failed check, in contract order."""
     rows = contract_checks(df, contract).collect()
     by = {(r["check"], r["column_name"]): r["violations"] for r in rows}
     missing = [c for c in contract.required_columns if by.get(("required_column", c), 0) > 0]
     if missing:
-        raise ContractViolation(f"[{contract.table_name}/{stage}] missing required columns: {missing}")
+        raise ContractViolation(f"{contract.table_name} ({stage}): the table lacks {', '.join(missing)}")
     for c in contract.non_nullable:
         n = by.get(("non_null", c), 0)
         if n > 0:
             raise ContractViolation(
-                f"[{contract.table_name}/{stage}] column '{c}' has {n} nulls but is non-nullable"
+                f"{contract.table_name} ({stage}): {n} rows have no {c}"
             )
 
 
@@ -100,7 +108,7 @@ def check_columns(df: DataFrame, contract: Contract, stage: str = "before_cleani
     """Raise when a required column is absent (a schema check, no data read)."""
     missing = [c for c in contract.required_columns if c not in df.columns]
     if missing:
-        raise ContractViolation(f"[{contract.table_name}/{stage}] missing required columns: {missing}")
+        raise ContractViolation(f"{contract.table_name} ({stage}): the table lacks {', '.join(missing)}")
 
 
 def observed_nulls(df: DataFrame, contract: Contract):
@@ -123,7 +131,7 @@ def raise_on_nulls(counts: dict, contract: Contract, stage: str = "before_cleani
         n = counts.get(c, 0)
         if n:
             raise ContractViolation(
-                f"[{contract.table_name}/{stage}] column '{c}' has {n} nulls but is non-nullable"
+                f"{contract.table_name} ({stage}): {n} rows have no {c}"
             )
 
 

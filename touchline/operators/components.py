@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint_root
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node points its larger neighbours to the least node it knows."""
@@ -28,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     also for long chains. Each turn is checkpointed. A link of a node to
     itself makes it a node of its own; links with a null are ignored.
     """
+    checkpoint_root(links.sparkSession)
     known = links.select("a", "b").where("a is not null and b is not null")
     stars = known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     alone = stars.where("a = b").select(F.col("a").alias("node"))

@@ -3,11 +3,9 @@
 The cascade is season range, then season types, then week range, then side,
 then team names. Explicit choices become literal predicates, so on a stored
 unified table partitioned by season they prune partitions and reach the
-Parquet scan. Defaults need no collect to the Spark driver: a default range or set is
-exactly "the value is not NULL", except when a column holds no non-NULL value
-at that step, in which case the test is skipped. That exception is decided by
-a one-row aggregate evaluated as a scalar subquery, which keeps the cascade a
-single lazy plan with no join.
+Parquet scan. A default range or set is exactly "the value is not NULL",
+except when a column holds no value at that step, in which case the test is
+skipped; that is looked up in the small table of combinations that occur.
 """
 
 from __future__ import annotations
@@ -53,44 +51,29 @@ def _set_test(c: Column, values: tuple[int, ...] | None) -> Column:
     return c.isin(*values)
 
 
-def filter_games(games: DataFrame, spec: GameFilter = GameFilter()) -> DataFrame:
-    """Apply the cascade; keeps every column of ``games``."""
-    s_test = _range_test(F.col("season"), spec.seasons)
-    t_test = _set_test(F.col("seasontype"), spec.seasontypes)
-    w_test = _range_test(F.col("week"), spec.weeks)
-    # A step is skipped when its column has no non-NULL value among the rows
-    # that reach it; the rows reaching a step depend on whether earlier steps
-    # were skipped, so all four combinations are counted in one pass.
-    s_nn, t_nn, w_nn = (F.col(c).isNotNull() for c in ("season", "seasontype", "week"))
-    flags = games.agg(F.struct(
-        (F.count_if(s_nn) == 0).alias("skip_s"),
-        (F.count_if(s_test & t_nn) == 0).alias("skip_t_s"),
-        (F.count_if(t_nn) == 0).alias("skip_t_nos"),
-        (F.count_if(s_test & t_test & w_nn) == 0).alias("w_st"),
-        (F.count_if(s_test & w_nn) == 0).alias("w_s"),
-        (F.count_if(t_test & w_nn) == 0).alias("w_t"),
-        (F.count_if(w_nn) == 0).alias("w_none"),
-    )).scalar()
-    f = F.col("_flags")
-    skip_s = f["skip_s"]
-    skip_t = F.when(skip_s, f["skip_t_nos"]).otherwise(f["skip_t_s"])
-    skip_w = (
-        F.when(~skip_s & ~skip_t, f["w_st"])
-        .when(~skip_s & skip_t, f["w_s"])
-        .when(skip_s & ~skip_t, f["w_t"])
-        .otherwise(f["w_none"])
-    )
-    cond = (skip_s | s_test) & (skip_t | t_test) & (skip_w | w_test)
-    if spec.side == "home":
-        cond = cond & (F.col("is_home") == 1)
-    elif spec.side == "away":
-        cond = cond & (F.col("is_home") == 0)
-    elif spec.side != "all":
+def filter_games(games: DataFrame, spec: GameFilter = GameFilter(), cells: DataFrame | None = None) -> DataFrame:
+    """Apply the cascade; keeps every column of ``games``.
+
+    ``cells`` (season, seasontype, week) may list the combinations that occur;
+    without it they are read from ``games``. A test whose column is absent, or
+    has no value among the rows that reach it, is skipped.
+    """
+    tests = {
+        "season": _range_test(F.col("season"), spec.seasons),
+        "seasontype": _set_test(F.col("seasontype"), spec.seasontypes),
+        "week": _range_test(F.col("week"), spec.weeks),
+    }
+    reaching = games if cells is None else cells
+    for name, test in tests.items():
+        if name in games.columns and not reaching.where(F.col(name).isNotNull()).isEmpty():
+            reaching, games = reaching.where(test), games.where(test)
+    if spec.side not in ("all", "home", "away"):
         raise ValueError(f"side must be 'all', 'home' or 'away', not {spec.side!r}")
-    if spec.teams is not None:
-        cond = cond & F.col("team_team_name").isin(*spec.teams)
-    cols = games.columns
-    return games.withColumn("_flags", flags).where(cond).select(*cols)
+    if spec.side != "all" and "is_home" in games.columns:
+        games = games.where(F.col("is_home") == (1 if spec.side == "home" else 0))
+    if spec.teams is not None and "team_team_name" in games.columns:
+        games = games.where(F.col("team_team_name").isin(*spec.teams))
+    return games
 
 
 def filter_options(games: DataFrame) -> DataFrame:

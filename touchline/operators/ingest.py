@@ -4,8 +4,9 @@ Every fetch is one row holding the HTTP status and the response body. A body is
 parsed once per row into a ``VARIANT`` with ``try_parse_json`` and then cast to
 an explicit payload schema with ``try_variant_get``; that cast is lenient per
 field, so one malformed event or item only nulls itself and never drops its
-siblings or fails the task. Leaf values are read as ``STRING``: JSON strings
-come out exactly as sent, JSON numbers as their decimal text.
+siblings or fails the task. Leaf values are read as ``STRING``: strings and
+numbers come out exactly as sent (numbers are put in quotes before parsing).
+Of a repeated key the last value counts.
 
 Everything here is narrow (per-row) work except the venue page lookup and the
 time-zone lookup, which are equi-joins on the URL and on the coordinate pair.
@@ -56,11 +57,23 @@ RAW_VENUE_COLUMNS = (
 )
 
 
+# The next number outside a string, after all that stands before it.
+NUMBER = (
+    r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]])"
+)
+
+
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT, NULL when it is not well-formed JSON."""
     return F.try_parse_json(body)
 
 
+def parse_body_text(body: Column) -> Column:
+    """As ``parse_body``, with every number as a string of just the characters sent."""
+    return F.try_parse_json(F.regexp_replace(body, NUMBER, '$1"$2"'))
+
+
 def is_json_object(v: Column) -> Column:
     """True when a VARIANT holds a JSON object (never NULL)."""
     return F.coalesce(v.try_cast("map<string,variant>").isNotNull(), F.lit(False))
@@ -89,7 +102,7 @@ def first_nonempty(a: Column, b: Column) -> Column:
 
 def with_scoreboard_payload(feed: DataFrame) -> DataFrame:
     """Add ``_payload`` (typed body) and ``_usable`` to scoreboard fetches."""
-    v = parse_body(F.col("body"))
+    v = parse_body_text(F.col("body"))
     return (
         feed.withColumn("_v", v)
         .withColumn("_usable", usable(F.col("http_status"), F.col("_v")))
@@ -172,7 +185,7 @@ def flatten_teams(feed: DataFrame) -> DataFrame:
     Later sports and leagues are ignored; an entry without a team object gives
     a row of NULLs; the logo is the first logo's ``href``.
     """
-    v = parse_body(F.col("body"))
+    v = parse_body_text(F.col("body"))
     p = (
         feed.withColumn("_v", v)
         .where(usable(F.col("http_status"), F.col("_v")))
@@ -206,11 +219,13 @@ def venue_items(index: DataFrame) -> DataFrame:
     non-empty venue object. Other items (null, numbers, booleans, lists, empty
     strings, empty objects) are junk: they get neither and resolve to nothing.
     """
-    v = parse_body(F.col("body"))
+    items = F.try_variant_get(F.col("_v"), "$.items", "array<variant>")
+    texts = F.try_variant_get(parse_body_text(F.col("body")), "$.items", "array<variant>")
     lists = (
-        index.withColumn("_v", v)
+        index.withColumn("_v", parse_body(F.col("body")))
         .where(usable(F.col("http_status"), F.col("_v")))
-        .select("response_id", F.posexplode(F.try_variant_get(F.col("_v"), "$.items", "array<variant>")).alias("item_index", "item"))
+        .select("response_id", F.posexplode(F.arrays_zip(items.alias("item"), texts.alias("text"))).alias("item_index", "both"))
+        .select("response_id", "item_index", "both.item", "both.text")
     )
     kind = F.schema_of_variant(F.col("item"))
     is_str = kind == "STRING"
@@ -223,13 +238,13 @@ def venue_items(index: DataFrame) -> DataFrame:
         F.when(is_str, F.nullif(F.try_variant_get(F.col("item"), "$", "string"), F.lit("")))
         .when(is_obj & ref.isNotNull(), ref)
         .alias("url"),
-        F.when(is_obj & ref.isNull() & (F.size(as_obj) > 0), F.col("item")).alias("doc"),
+        F.when(is_obj & ref.isNull() & (F.size(as_obj) > 0), F.col("text")).alias("doc"),
     )
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Venue pages that can serve as documents: ``url, doc``."""
-    v = parse_body(F.col("body"))
+    v = parse_body_text(F.col("body"))
     return (
         pages.withColumn("_v", v)
         .where(usable(F.col("http_status"), F.col("_v")))

@@ -26,21 +26,17 @@ METRIC_COLUMNS = ("table_name", "raw_rows", "raw_columns", "dropped_rows_missing
 
 def ingest_scoreboard_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw team-game rows (text) flattened from usable scoreboard responses."""
-    return ingest.flatten_scoreboard(read_table(spark, source_dir, "scoreboard_feed"))
+    return layers.raw_feed_games(spark, source_dir)
 
 
 def ingest_team_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw team rows (text) from the first league of each usable team list."""
-    return ingest.flatten_teams(read_table(spark, source_dir, "team_feed"))
+    return layers.raw_teams(spark, source_dir).drop(layers.ORD)
 
 
 def ingest_venue_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw venue rows resolved from venue lists and pages, with time zones."""
-    return ingest.flatten_venues(
-        read_table(spark, source_dir, "venue_index"),
-        read_table(spark, source_dir, "venue_pages"),
-        read_table(spark, source_dir, "zone_lookups"),
-    )
+    return layers.raw_venues(spark, source_dir).drop(layers.ORD)
 
 
 def venue_timezones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,13 +49,7 @@ def venue_timezones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine: unusable responses and unusable referenced venue pages."""
-    index = read_table(spark, source_dir, "venue_index")
-    return (
-        ingest.response_rejects(read_table(spark, source_dir, "scoreboard_feed"), "scoreboard_feed")
-        .unionByName(ingest.response_rejects(read_table(spark, source_dir, "team_feed"), "team_feed"))
-        .unionByName(ingest.response_rejects(index, "venue_index"))
-        .unionByName(ingest.venue_page_rejects(index, read_table(spark, source_dir, "venue_pages")))
-    )
+    return layers.rejects(spark, source_dir)
 
 
 def feed_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,25 +72,12 @@ def clean_venues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows read, dropped (unparseable, duplicate) and kept by each cleaner.
-
-    Reads the accounting each cleaning run stored with its layer; without a
-    layer folder it is computed with one grouped aggregate per table.
-    """
+    """Rows read, dropped and kept by each cleaner, as recorded when it wrote its layer."""
     records = layers.clean_metrics_records(spark, source_dir)
-    if records is not None:
-        return spark.createDataFrame(
-            [tuple(r[c] for c in METRIC_COLUMNS) for r in records],
-            "table_name string, raw_rows bigint, raw_columns int, dropped_rows_missing_required_values bigint, "
-            "dropped_duplicate_rows bigint, clean_rows bigint",
-        )
-    sb = layers.raw_scoreboard(spark, source_dir).select(*SCOREBOARD.columns, layers.ORD)
-    tm = layers.raw_teams(spark, source_dir).select(*TEAMS.columns, layers.ORD)
-    vn = layers.raw_venues(spark, source_dir).select(*VENUES.columns, layers.ORD)
-    return (
-        clean.clean_metrics(sb, SCOREBOARD)
-        .unionByName(clean.clean_metrics(tm, TEAMS))
-        .unionByName(clean.clean_metrics(vn, VENUES))
+    return spark.createDataFrame(
+        [tuple(r[c] for c in METRIC_COLUMNS) for r in records],
+        "table_name string, raw_rows bigint, raw_columns int, dropped_rows_missing_required_values bigint, "
+        "dropped_duplicate_rows bigint, clean_rows bigint",
     )
 
 
@@ -160,7 +137,8 @@ def team_game_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filtered(spark: SparkSession, source_dir: str, spec: filters.GameFilter = DEFAULT_FILTER,
              keep_order: bool = False) -> DataFrame:
-    return filters.filter_games(layers.outcomes(spark, source_dir, keep_order=keep_order), spec)
+    games = layers.outcomes(spark, source_dir, keep_order=keep_order)
+    return filters.filter_games(games, spec, layers.filter_cells(spark, source_dir))
 
 
 def filtered_team_games(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ The clean and unified layers are materialized once per source snapshot: the
 first job that needs one writes it as Parquet below the checkpoint folder,
 keyed by a fingerprint of the source files (paths, sizes, modification
 times), and every later job reads it back. Changed sources get a new
-fingerprint and so a fresh build; without a checkpoint folder the layers are
-simply computed in place. A layer is written only after its contract check
+fingerprint and so a fresh build, of only the layers made from them. A layer is written only after its contract check
 passed, so a stored layer is always a valid one.
 """
 
@@ -23,27 +22,35 @@ from pyspark.sql import functions as F
 
 from touchline.operators import clean, enrich, filters, ingest
 from touchline.operators.contracts import SCOREBOARD, TEAMS, VENUES
+from touchline.session import checkpoint_root
 from touchline.sources import files
 from touchline.sources.tables import SOURCE_TABLES, read_archive, read_table, table_path
 
 ORD = clean.ORD
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+# The source tables that each stored layer is made of; others are made of all.
+LAYER_SOURCES = {
+    "clean_scoreboard": ("scoreboard_raw", "scoreboard_feed"),
+    "clean_teams": ("team_feed",),
+    "clean_venues": ("venue_index", "venue_pages", "zone_lookups"),
+    "raw_feed_games": ("scoreboard_feed",),
+    "raw_teams": ("team_feed",),
+    "raw_venues": ("venue_index", "venue_pages", "zone_lookups"),
+    "rejects": ("scoreboard_feed", "team_feed", "venue_index", "venue_pages"),
+}
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = tuple(SOURCE_TABLES)) -> str:
     parts = [source_dir.rstrip("/")]
-    for t in SOURCE_TABLES:
+    for t in tables:
         parts.append(f"{t}:{files.snapshot(spark, table_path(source_dir, t))}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
 
 
-def _layer_root(spark: SparkSession) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
-
-
-def layer_path(spark: SparkSession, source_dir: str, name: str) -> str | None:
-    root = _layer_root(spark)
-    return None if root is None else f"{root}/touchline/layers/{source_fingerprint(spark, source_dir)}/{name}"
+def layer_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    version = source_fingerprint(spark, source_dir, LAYER_SOURCES.get(name, tuple(SOURCE_TABLES)))
+    return f"{checkpoint_root(spark)}/touchline/layers/{version}/{name}"
 
 
 def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=None,
@@ -55,10 +62,7 @@ def materialized(spark: SparkSession, source_dir: str, name: str, build, verify=
     case the staging folder is removed and nothing is published. Publishing
     is a folder rename, so readers never see a partial layer.
     """
-    root = _layer_root(spark)
-    if not root:
-        return build()
-    path = f"{root}/touchline/layers/{source_fingerprint(spark, source_dir)}/{name}"
+    path = layer_path(spark, source_dir, name)
     if not files.exists(spark, f"{path}/_SUCCESS"):
         staging = f"{path}.staging-{uuid.uuid4().hex}"
         writer = build().write.mode("overwrite")
@@ -83,8 +87,6 @@ def _clean_layer(spark: SparkSession, source_dir: str, name: str, raw_fn, contra
     """A clean layer whose contract check and row accounting ride along with
     its one write; the accounting is stored in the layer folder as
     ``_metrics.json`` (files starting with ``_`` are not data to Parquet)."""
-    if _layer_root(spark) is None:
-        return clean.clean_table(raw_fn().select(*contract.columns, ORD), contract, keep_order=True)
     state = {}
 
     def build() -> DataFrame:
@@ -95,15 +97,13 @@ def _clean_layer(spark: SparkSession, source_dir: str, name: str, raw_fn, contra
     def verify(staging: str) -> None:
         clean.raise_on_nulls(state["nulls"].get, contract)
         files.write_json_atomic(spark, f"{staging}/_metrics.json", clean.metrics_row(contract, state["counts"].get))
-        files.write_text_atomic(spark, f"{staging}/_notes.txt", f"columns standardized: {', '.join(contract.columns)}\n")
+        files.write_text_atomic(spark, f"{staging}/_notes.txt", clean.renaming_note(contract.columns) + "\n")
 
     return materialized(spark, source_dir, name, build, verify=verify)
 
 
-def clean_metrics_records(spark: SparkSession, source_dir: str) -> list[dict] | None:
-    """The stored row accounting of the three cleaning runs (None without a layer folder)."""
-    if _layer_root(spark) is None:
-        return None
+def clean_metrics_records(spark: SparkSession, source_dir: str) -> list[dict]:
+    """The stored row accounting of the three cleaning runs."""
     clean_scoreboard(spark, source_dir)
     clean_teams(spark, source_dir)
     clean_venues(spark, source_dir)
@@ -125,9 +125,14 @@ def feed_in_range(feed: DataFrame, seasons: tuple[int, int] | None = None,
     return feed.where(cond)
 
 
-def feed_games(feed: DataFrame) -> DataFrame:
+def raw_feed_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team-game rows (text) of all usable scoreboard responses, parsed once and stored."""
+    return materialized(spark, source_dir, "raw_feed_games", lambda: ingest.flatten_scoreboard(
+        read_table(spark, source_dir, "scoreboard_feed")))
+
+
+def feed_games(rows: DataFrame) -> DataFrame:
     """Flattened feed rows (text) with their ordering struct."""
-    rows = ingest.flatten_scoreboard(feed)
     return rows.withColumn(
         ORD,
         F.struct(
@@ -150,27 +155,43 @@ def raw_scoreboard(spark: SparkSession, source_dir: str, feed: DataFrame | None
             F.lit(0).cast("bigint").alias("sub"), F.lit(0).alias("side"),
         ).alias(ORD),
     )
-    if feed is None:
-        feed = read_table(spark, source_dir, "scoreboard_feed")
-    return archive.unionByName(feed_games(feed).select(*SCOREBOARD.columns, ORD))
+    rows = raw_feed_games(spark, source_dir) if feed is None else ingest.flatten_scoreboard(feed)
+    return archive.unionByName(feed_games(rows).select(*SCOREBOARD.columns, ORD))
 
 
 def raw_teams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team rows with ``response_id, team_index`` and ``_ord``."""
-    t = ingest.flatten_teams(read_table(spark, source_dir, "team_feed"))
+    t = materialized(spark, source_dir, "raw_teams", lambda: ingest.flatten_teams(
+        read_table(spark, source_dir, "team_feed")))
     return t.withColumn(ORD, F.struct("response_id", "team_index"))
 
 
 def raw_venues(spark: SparkSession, source_dir: str) -> DataFrame:
     """Venue rows with ``response_id, item_index`` and ``_ord``."""
-    v = ingest.flatten_venues(
+    v = materialized(spark, source_dir, "raw_venues", lambda: ingest.flatten_venues(
         read_table(spark, source_dir, "venue_index"),
         read_table(spark, source_dir, "venue_pages"),
         read_table(spark, source_dir, "zone_lookups"),
-    )
+    ))
     return v.withColumn(ORD, F.struct("response_id", "item_index"))
 
 
+def rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unusable responses of every kind and unusable referenced venue pages, stored."""
+    def build() -> DataFrame:
+        feed, teams, index, pages = (
+            read_table(spark, source_dir, t) for t in ("scoreboard_feed", "team_feed", "venue_index", "venue_pages")
+        )
+        return (
+            ingest.response_rejects(feed, "scoreboard_feed")
+            .unionByName(ingest.response_rejects(teams, "team_feed"))
+            .unionByName(ingest.response_rejects(index, "venue_index"))
+            .unionByName(ingest.venue_page_rejects(index, pages))
+        )
+
+    return materialized(spark, source_dir, "rejects", build)
+
+
 def clean_scoreboard(spark: SparkSession, source_dir: str, keep_order: bool = False,
                      feed: DataFrame | None = None) -> DataFrame:
     """The clean scoreboard (``_ord`` kept on request); ``feed`` restricts the fetches."""
@@ -199,11 +220,19 @@ def unified(spark: SparkSession, source_dir: str, keep_order: bool = False) -> D
         clean_scoreboard(spark, source_dir, keep_order=True),
         clean_teams(spark, source_dir),
         clean_venues(spark, source_dir),
-    ))
+    ).repartitionByRange("season", "game_id"), partition_by="season")
+    if "season" not in df.columns:  # an empty table has no partition folder
+        df = df.withColumn("season", F.lit(None).cast("bigint"))
     cols = [F.col(c).cast("bigint").alias(c) if c == "season" else F.col(c) for c in enrich.UNIFIED_COLUMNS]
     return df.select(*cols, *([ORD] if keep_order else []))
 
 
+def filter_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The combinations of season, season type and week that occur, a small stored table."""
+    return materialized(spark, source_dir, "filter_cells", lambda: unified(spark, source_dir).select(
+        "season", "seasontype", "week").distinct().coalesce(1))
+
+
 def outcomes(spark: SparkSession, source_dir: str, keep_order: bool = False) -> DataFrame:
     return filters.team_game_outcomes(unified(spark, source_dir, keep_order=keep_order))
 
@@ -212,6 +241,5 @@ def parsed_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed team-game rows typed as the scoreboard cleaner types them, rows
     with an unparseable required value dropped; keeps ``response_id`` and
     ``event_index`` (no dedupe, no archive rows)."""
-    rows = ingest.flatten_scoreboard(read_table(spark, source_dir, "scoreboard_feed"))
-    prepared = clean.blank_missing(rows)
+    prepared = clean.blank_missing(raw_feed_games(spark, source_dir))
     return clean.parse_and_filter(prepared, SCOREBOARD)

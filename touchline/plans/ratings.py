@@ -1,15 +1,8 @@
 """Team strength: connected components, margin ratings and a win model.
 
-* ``team_components``: min-label propagation over the played-against graph.
-  Each round is one join and one grouped minimum over the (small) distinct
-  edge list; a round's labels are checkpointed to the shared checkpoint folder
-  so lineage stays short; it stops when no label changes.
-* ``simple_rating_system``: the least-squares margin ratings. Games are first
-  reduced in Spark to one row per ordered team pair (games, margin sum) with
-  map-side combining, so the solver input grows with the number of pairs that
-  met, not with the number of games. Each connected component is solved
-  independently in ``applyInPandas`` with conjugate gradients on the graph
-  Laplacian (sum-zero ratings), to well below 1e-6.
+* ``team_components``: groups of teams connected by games.
+* ``simple_rating_system``: the least-squares margin ratings, solved over the
+  pairs of teams that met.
 * ``win_probability_model``: logistic regression (Spark ML) on features built
   only from games dated before each game: both sides' prior win rate, mean
   margin and games played. Prior statistics are computed per (team, kick-off
@@ -22,36 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.solvers import solve_component_ratings
 from touchline.operators.analytics import game_representatives
+from touchline.operators.components import connected_components
+from touchline.operators.enrich import broadcast_limit, sized_broadcast
 from touchline.plans import layers
-from touchline.session import run_folder
-
-MAX_LABEL_ROUNDS = 200
-
-
-def undirected_edges(games: DataFrame) -> DataFrame:
-    """Distinct ``src, dst`` pairs in both directions (self pairs kept as nodes)."""
-    e = games.select(F.col("team_id").alias("src"), F.col("opponent_id").alias("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``team_id, component_id`` where component_id is the least id in the component."""
-    labels = edges.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(MAX_LABEL_ROUNDS):
-        spread = edges.join(labels, edges["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("team_id"), F.col("label").alias("component_id"))
-
+from touchline.session import checkpoint_root, run_folder
 
 def team_components(games: DataFrame) -> DataFrame:
-    comp = connected_components(undirected_edges(games))
+    pairs = games.select(F.col("team_id").alias("a"), F.col("opponent_id").alias("b")).distinct()
+    comp = connected_components(pairs).select(F.col("node").alias("team_id"), F.col("component").alias("component_id"))
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return comp.join(sizes, "component_id").select("team_id", "component_id", "component_size")
 
@@ -62,91 +34,60 @@ def team_components_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- margin ratings
 
-DEFAULT_MAX_PAIRS_PER_TASK = 5_000_000
+# The squared residual, relative to that of the start, at which the ratings
+# are exact to well below 1e-6.
+TOLERANCE = 1e-24
 
 
 def _pair_table(games: DataFrame) -> DataFrame:
-    """One row per ordered (representing team, opponent): games and margin sum."""
+    """One row per ordered (team, opponent) that met, both ways round: games and margin sum."""
     reps = game_representatives(games).where(F.col("team_id") != F.col("opponent_id"))
-    return reps.groupBy(F.col("team_id").alias("t"), F.col("opponent_id").alias("o")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("team_score") - F.col("opponent_score")).alias("m")
-    )
-
-
-def _laplacian_apply(pairs: DataFrame, vec: DataFrame, name: str) -> DataFrame:
-    """``team_id, <name>`` = (L v) for the weighted Laplacian of ``pairs``."""
-    v_t = vec.select(F.col("team_id").alias("t"), F.col("v").alias("vt"))
-    v_o = vec.select(F.col("team_id").alias("o"), F.col("v").alias("vo"))
-    d = pairs.join(v_t, "t").join(v_o, "o").select("t", "o", (F.col("n") * (F.col("vt") - F.col("vo"))).alias("d"))
-    contrib = d.select(F.col("t").alias("team_id"), F.col("d")).unionByName(
-        d.select(F.col("o").alias("team_id"), (-F.col("d")).alias("d")))
-    return contrib.groupBy("team_id").agg(F.sum("d").alias(name))
-
-
-def _solve_distributed(pairs: DataFrame, tol: float = 1e-12, max_iter: int = 10_000) -> DataFrame:
-    """Conjugate gradients on L r = b over DataFrames (all components at once).
-
-    b sums to zero over every connected component and CG from zero stays in
-    the range of L, so no per-component constraint is needed until the final
-    centring. Each iteration is one matrix-vector product (a join and a
-    grouped sum over the pair table) plus two dot products; the team vectors
-    are checkpointed every iteration to keep lineage short.
-    """
-    b = pairs.select(F.col("t").alias("team_id"), F.col("m").alias("b")).unionByName(
-        pairs.select(F.col("o").alias("team_id"), (-F.col("m")).alias("b"))).groupBy("team_id").agg(F.sum("b").alias("b"))
-    state = b.select("team_id", F.lit(0.0).alias("x"), F.col("b").cast("double").alias("r"),
-                     F.col("b").cast("double").alias("p")).checkpoint()
-    rs = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
-    bb = rs
-    for _ in range(max_iter):
-        if rs <= tol * max(1.0, bb):
-            break
-        ap = _laplacian_apply(pairs, state.select("team_id", F.col("p").alias("v")), "ap")
-        joined = state.join(ap, "team_id", "left").fillna(0.0, ["ap"]).checkpoint()
-        pap = joined.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
-        if not pap:
-            break
-        alpha = rs / pap
-        nxt = joined.select(
-            "team_id", (F.col("x") + alpha * F.col("p")).alias("x"), (F.col("r") - alpha * F.col("ap")).alias("r"), "p",
-        ).checkpoint()
-        rs_new = nxt.agg(F.sum(F.col("r") * F.col("r"))).first()[0]
-        beta = rs_new / rs
-        state = nxt.select("team_id", "x", "r", (F.col("r") + beta * F.col("p")).alias("p")).checkpoint()
-        rs = rs_new
-    return state.select("team_id", F.col("x").alias("rating"))
-
-
-def simple_rating_system(games: DataFrame, max_pairs_per_task: int | None = None) -> DataFrame:
-    """Least-squares margin ratings, sum-zero within each connected group.
-
-    Groups whose pair table has at most ``max_pairs_per_task`` rows are solved
-    in one ``applyInPandas`` task each; larger groups go through the
-    distributed conjugate-gradient loop.
+    margin = F.col("team_score") - F.col("opponent_score")
+    return reps.select(
+        F.inline(F.array(
+            F.struct(F.col("team_id").alias("a"), F.col("opponent_id").alias("b"), margin.alias("m")),
+            F.struct(F.col("opponent_id").alias("a"), F.col("team_id").alias("b"), (-margin).alias("m")),
+        ))
+    ).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("m").alias("m"))
+
+
+def simple_rating_system(games: DataFrame) -> DataFrame:
+    """Least-squares margin ratings, sum-zero within each connected group of teams.
+
+    Each team's games times its rating, less its opponents' ratings, make its
+    margin sum. This system is solved for all groups at once by conjugate
+    gradients scaled by the number of games. Each step joins the teams' values
+    to the table of pairs that met, which does not grow with the number of
+    games. Raises ArithmeticError if the steps stop getting nearer.
     """
-    spark = games.sparkSession
-    limit = max_pairs_per_task if max_pairs_per_task is not None else int(
-        spark.conf.get("touchline.ratings.maxPairsPerTask", str(DEFAULT_MAX_PAIRS_PER_TASK)))
-    pairs = _pair_table(games).checkpoint()
-    comp = connected_components(pairs.select(F.col("t").alias("src"), F.col("o").alias("dst")).unionByName(
-        pairs.select(F.col("o").alias("src"), F.col("t").alias("dst"))).distinct())
-    tagged = pairs.join(comp.withColumnRenamed("team_id", "t"), "t")
-    sizes = tagged.groupBy("component_id").agg(F.count(F.lit(1)).alias("_pairs"))
-    tagged = tagged.join(sizes, "component_id")
-    small = tagged.where(F.col("_pairs") <= limit).drop("_pairs")
-    local = small.groupBy("component_id").applyInPandas(
-        solve_component_ratings, "team_id bigint, rating double, games bigint"
-    )
-    big = tagged.where(F.col("_pairs") > limit).drop("_pairs")
-    if big.limit(1).count() == 0:
-        return local
-    raw = _solve_distributed(big.select("t", "o", "n", "m"))
-    centred = raw.join(comp, "team_id").withColumn(
-        "rating", F.col("rating") - F.avg("rating").over(Window.partitionBy("component_id"))
+    checkpoint_root(games.sparkSession)
+    # Pairs and teams lie in the same partitions by team, so a step only moves the opponents' values.
+    parts = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = _pair_table(games).repartition(parts, "a").checkpoint()
+    # x: rating, r: what is left of the margin sum, p: direction of the next step
+    state = pairs.groupBy("a").agg(F.sum("n").alias("n"), F.sum("m").cast("double").alias("r")).select(
+        "a", "n", F.lit(0.0).alias("x"), "r", (F.col("r") / F.col("n")).alias("p")
+    ).checkpoint()
+    squares = F.sum(F.col("r") * F.col("r") / F.col("n"))
+    teams, rest = state.agg(F.count(F.lit(1)), squares).first()
+    start, steps = rest, 0
+    fits = teams <= broadcast_limit(games.sparkSession)
+    while rest and rest > TOLERANCE * start:
+        if steps > 10 * teams + 100:
+            raise ArithmeticError(f"the ratings have not settled after {steps} steps")
+        opponents = sized_broadcast(state.select(F.col("a").alias("b"), "p"), fits=fits)
+        of_opponents = pairs.join(opponents, "b").groupBy("a").agg(F.sum(F.col("n") * F.col("p")).alias("q"))
+        moved = state.join(of_opponents, "a").withColumn("q", F.col("n") * F.col("p") - F.col("q")).checkpoint()
+        step = rest / moved.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        moved = moved.withColumns({"x": F.col("x") + step * F.col("p"), "r": F.col("r") - step * F.col("q")}).drop("q")
+        before, rest, steps = rest, moved.agg(squares).first()[0], steps + 1
+        state = moved.withColumn("p", F.col("r") / F.col("n") + rest / before * F.col("p"))
+    groups = connected_components(pairs)
+    rated = state.join(groups, state.a == groups.node)
+    mean = rated.groupBy("component").agg(F.avg("x").alias("mean"))
+    return rated.join(mean, "component").select(
+        F.col("a").alias("team_id"), (F.col("x") - F.col("mean")).alias("rating"), F.col("n").alias("games")
     )
-    played = big.select(F.col("t").alias("team_id"), "n").unionByName(big.select(F.col("o").alias("team_id"), "n")) \
-        .groupBy("team_id").agg(F.sum("n").cast("bigint").alias("games"))
-    return local.unionByName(centred.join(played, "team_id").select("team_id", "rating", "games"))
 
 
 def simple_rating_system_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 Jobs that must write intermediate tables (to cut lineage, to publish
 atomically, or to round-trip a file format) write them below the folder named
 by ``spark.checkpoint.dir``. On a cluster that folder is shared storage that
-survives the loss of any executor; this module only reads the setting and
-never invents a machine-local fallback.
+survives the loss of any executor. Only a session that runs on one machine may
+leave it unset; it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # of a repeated key in a JSON object the last one counts
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -35,10 +39,13 @@ def build_session(master: str | None = None, app_name: str = "touchline", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (error when unset)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (error when unset on a cluster)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="touchline-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so jobs can "

@@ -7,6 +7,7 @@ storage Spark can write to (local, HDFS, object stores with atomic rename).
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 
@@ -28,18 +29,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def snapshot(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """(file count, total bytes, latest modification time) of a file or folder."""
+    """(file count, total bytes, latest modification time) of a file or folder.
+
+    Times are those of the entries directly in ``path``; a partition folder's
+    time changes with the files in it. The listing crosses to Python as one
+    text, however many entries there are.
+    """
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return (0, 0, 0)
-    it = fs.listFiles(p, True)
-    n = size = latest = 0
-    while it.hasNext():
-        st = it.next()
-        n += 1
-        size += st.getLen()
-        latest = max(latest, st.getModificationTime())
-    return (n, size, latest)
+    total = fs.getContentSummary(p)
+    describe = spark.sparkContext._jvm.org.apache.commons.lang3.builder.ToStringBuilder
+    listing = describe.reflectionToString(fs.listStatus(p))
+    times = [int(t) for t in re.findall(r"; modification_time=(\d+);", listing)]
+    return (total.getFileCount(), total.getLength(), max(times, default=0))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -61,17 +64,22 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` by writing a sibling file and renaming it."""
+    """Write ``text`` to a sibling file and put that in place of ``path`` in one step.
+
+    A reader finds the old text or the new one at any time, never none.
+    """
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not rename {tmp} to {path}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    whole = fs.makeQualified(p)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(whole.toUri(), conf).rename(fs.makeQualified(tmp), whole, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
