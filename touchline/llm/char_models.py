@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 EDGE, SPACE = 1, 32
 BASE, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-CHUNK = 1 << 20
+CHUNK = 1 << 17
 MAX_LABELS = 200
 
 
@@ -182,7 +182,7 @@ def log_likelihoods(texts: Sequence[str], model: dict, encode: Encoder) -> tuple
 
 
 def in_chunks(texts: Sequence[str]) -> Iterator[list[str]]:
-    """Runs of whole texts of about a million characters, to bound memory."""
+    """Runs of whole texts of about ``CHUNK`` characters, to bound memory."""
     chunk, size = [], 0
     for text in texts:
         chunk.append(text)

@@ -174,8 +174,10 @@ def hit_words(hits: Column) -> Column:
     return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-def cut(text: str, starts: Sequence[int], ends: Sequence[int]) -> str:
+def cut(text: str | None, starts: Sequence[int], ends: Sequence[int]) -> str | None:
     """``text`` without the words from ``starts`` up to ``ends`` and what stands between them."""
+    if not len(starts):
+        return text
     raw = text.encode()
     words = [m.span() for m in _WORD.finditer(raw)]
     kept, at = [], 0
@@ -198,8 +200,7 @@ def remove_benchmark_passages(
     found = find_hits(docs, items, window)
     hits = F.col("hits")
     kept = found.where(hit_words(hits) <= hits["words"] * max_share)
-    clean = F.when(F.size(hits["starts"]) > 0, without(F.col("doc.text"), hits)).otherwise(F.col("doc.text"))
-    return with_columns_replaced(kept, docs.columns, {"text": clean}).select(*docs.columns)
+    return with_columns_replaced(kept, docs.columns, {"text": without(F.col("doc.text"), hits)}).select(*docs.columns)
 
 
 def check_contamination(spark: SparkSession, folder: str) -> DataFrame:

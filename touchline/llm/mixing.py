@@ -142,8 +142,14 @@ def mix_sources(
         F.coalesce(F.col("slice") < F.col("end.slice"), F.lit(False)).alias("extra"),
         F.coalesce(F.col("slice") == F.col("end.slice"), F.lit(False)).alias("last"),
     )
+    # Only sizes go to the fill, not the documents; rows that share a key are taken together.
     last = placed.where("last")
-    filled = last.groupBy("source").applyInPandas(_fill, last.schema)
+    units = last.groupBy("source", "key", "room").agg(F.sum("size").alias("size"))
+    chosen = units.groupBy("source").applyInPandas(_fill, "source string, key double, room double, size long, extra boolean")
+    chosen = stored(chosen.where("extra").select(F.col("source").alias("s"), F.col("key").alias("k")), "mixing-chosen")
+    filled = last.join(chosen, F.col("source").eqNullSafe(F.col("s")) & (F.col("key") == F.col("k")), "left").withColumn(
+        "extra", F.col("k").isNotNull()
+    ).drop("s", "k")
     taken = F.col("size") * (F.col("passes") + F.col("extra").cast("long"))
     return with_columns_replaced(
         placed.where("not last").unionByName(filled),

@@ -131,7 +131,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     """
     long_ones = texts.where(F.octet_length("text") >= length)
     runs = find_runs(long_ones, length, anchor)
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that a join can split an anchor that very many documents have.
+    again = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     runs = stored(runs.join(again.hint("merge"), "anchor"), "repeated-anchors")
     place = F.struct("doc", "start", "windows")
     distinct = stored(
@@ -150,7 +151,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     )
     windows = find_windows(_touched(long_ones, unsure, "left_semi").join(unsure.hint("merge"), "doc"), length)
     windows = stored(windows, "repeated-windows")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    twice = stored(windows.groupBy("window").count().where("count > 1").select("window"), "windows")
     single = windows.where("open").join(twice.hint("merge"), "window").select("doc", "start", (F.col("start") + length).alias("end"))
     return whole.unionByName(single).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
