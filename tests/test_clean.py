@@ -26,7 +26,7 @@ def _row(game, team, opp, home="1", ts="21", os_="14", date="2020-09-01T00:20Z",
 
 def test_missing_required_value_fails(spark):
     raw = _raw(spark, [_row("1", "10", "11"), _row("2", "10", "11", ts="NA")])
-    with pytest.raises(clean.ContractViolation, match="team_score.*1 nulls"):
+    with pytest.raises(clean.ContractViolation, match="1 rows have no team_score"):
         clean.clean_table(raw, SCOREBOARD)
 
 
