@@ -97,11 +97,12 @@ def simple_rating_system_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- win probability
 
 TRAIN_LAST_SEASON = 2021
+RECENT_KICKOFFS = 10
 
 
-def prior_form(games: DataFrame) -> DataFrame:
+def prior_form(games: DataFrame, kickoffs: int | None = None) -> DataFrame:
     """Per (team, kick-off): games, wins, margin, points for and against from
-    strictly earlier games."""
+    strictly earlier games, those of the last ``kickoffs`` kick-offs if given."""
     diff = F.col("team_score") - F.col("opponent_score")
     per_time = games.groupBy("team_id", "date").agg(
         F.count(F.lit(1)).alias("g"),
@@ -110,7 +111,9 @@ def prior_form(games: DataFrame) -> DataFrame:
         F.sum("team_score").alias("f"),
         F.sum("opponent_score").alias("a"),
     )
-    w = Window.partitionBy("team_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("team_id").orderBy("date").rowsBetween(
+        Window.unboundedPreceding if kickoffs is None else -kickoffs, -1
+    )
     return per_time.select(
         "team_id", "date",
         *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"p{c}") for c in ("g", "w", "d", "f", "a")],
@@ -177,8 +180,8 @@ def score_projection(spark: SparkSession, games: DataFrame, model_dir: str,
                      train_last_season: int = TRAIN_LAST_SEASON) -> DataFrame:
     """Projected points for each side of later seasons' games.
 
-    Features come only from games before kick-off: the side's mean points
-    scored so far, the opponent's mean points allowed so far (both shrunk
+    Features come only from each side's last ten kick-offs before the game: its
+    mean points scored, the opponent's mean points allowed (both shrunk
     towards the league mean for short histories) and the home flag. A linear
     model is fitted on seasons up to ``train_last_season`` and stored; every
     team-game row of later seasons is scored.
@@ -189,7 +192,7 @@ def score_projection(spark: SparkSession, games: DataFrame, model_dir: str,
 
     rows = games.where(F.col("season").isNotNull() & (F.col("team_id") != F.col("opponent_id")))
     league_mean = rows.where(F.col("season") <= train_last_season).agg(F.avg("team_score")).scalar()
-    form = prior_form(games)
+    form = prior_form(games, RECENT_KICKOFFS)
     me = form.select(F.col("team_id").alias("_t"), F.col("date").alias("_td"),
                      F.col("pg").alias("t_g"), F.col("pf").alias("t_f"))
     opp = form.select(F.col("team_id").alias("_o"), F.col("date").alias("_od"),
