@@ -45,11 +45,6 @@ def null_if_missing(c: str | Column, tokens: tuple[str, ...] = MISSING_TOKENS) -
     return F.when(~c.isin(*tokens), c)
 
 
-def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
-
-
 def parse_whole_number(c: str | Column) -> Column:
     """BIGINT from trimmed decimal text with a whole value, else NULL.
 

@@ -220,25 +220,13 @@ def first_valid_per_key(prepared: DataFrame, contract: Contract, valid_obs=None)
     return ranked.where((F.col("_rn") == 1) & F.col("_valid")).drop("_rn", "_valid", "_salt")
 
 
-def clean_table_observed(raw: DataFrame, contract: Contract):
-    """Clean with the contract check folded into the consuming action.
-
-    Returns ``(clean, observation)``: the caller writes ``clean`` to a staging
-    location, then calls ``raise_on_nulls(observation.get, contract)`` before
-    publishing it. Absent required columns still fail immediately.
-    """
-    prepared = prepare(raw, contract)
-    check_columns(prepared, contract)
-    observed, obs = observed_nulls(prepared, contract)
-    kept = first_valid_per_key(observed, contract)
-    return kept.select(*[c for c in contract.columns if c in kept.columns], ORD), obs
-
-
 def clean_table_accounted(raw: DataFrame, contract: Contract):
-    """As ``clean_table_observed``, also observing rows read, valid and kept.
+    """Clean with the contract check and the row accounting folded into the consuming action.
 
-    Returns ``(clean, nulls, counts)``; ``counts.get`` has ``raw``, ``valid``
-    and ``clean`` once the consuming action ran.
+    Returns ``(clean, nulls, counts)``. The caller writes ``clean`` to a
+    staging location and calls ``raise_on_nulls(nulls.get, contract)`` before
+    publishing it; ``counts.get`` then has ``raw``, ``valid`` and ``clean``.
+    Absent required columns fail immediately.
     """
     from pyspark.sql import Observation
 

@@ -43,7 +43,7 @@ def distinct_teams_and_venues(games: DataFrame, rsd: float = 0.01) -> DataFrame:
     ).orderBy("season")
 
 
-def common_scorelines(games: DataFrame, min_share: float = 0.01) -> DataFrame:
+def common_scorelines(games: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Scorelines (winner points, loser points) in at least ``min_share`` of games."""
     reps = game_representatives(games)
     lines = reps.select(
