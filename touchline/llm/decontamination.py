@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read_table, stored, with_columns_replaced
+from touchline.llm.tables import read_table, send_few_texts, stored, with_columns_replaced
 
 WINDOW = 10
 MAX_SHARE = 0.5
@@ -140,6 +140,7 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, item_word
     with a null id are hit but not listed. Repeated items count once.
     """
     spark = docs.sparkSession
+    send_few_texts(spark)
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     turns = 1 + total // (6 * item_words)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import char_models
-from touchline.llm.tables import read_table, with_columns_replaced
+from touchline.llm.tables import read_table, send_few_texts, with_columns_replaced
 
 ORDER = 4
 DOCUMENTS_PER_LANGUAGE = 2000
@@ -37,6 +37,7 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE)
     each language. A tenth of the sample is kept back to learn the usual
     cross-entropy of each language.
     """
+    send_few_texts(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = char_models.sample_by_label(
         labelled.select("doc_id", "text", F.col("lang").alias("label")), F.col("doc_id"), documents_per_language
@@ -81,6 +82,7 @@ def predict(text: Column, docs: DataFrame, model: dict | None) -> Column:
     A text that is null or has no letter is ``und``, of score 0, and not
     accepted; so is every text if there is no model.
     """
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(PREDICTION)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read_table, stored, with_columns_replaced
+from touchline.llm.tables import read_table, send_few_texts, stored, with_columns_replaced
 
 LENGTH = 400
 ANCHOR = 250
@@ -129,6 +129,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
 
     ``texts`` has doc, a 64-bit key, and text, not null.
     """
+    send_few_texts(texts.sparkSession)
     long_ones = texts.where(F.octet_length("text") >= length)
     runs = find_runs(long_ones, length, anchor)
     # Stored, so that a join can split an anchor that very many documents have.

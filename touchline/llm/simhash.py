@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read_table, stored
+from touchline.llm.tables import read_table, send_few_texts, stored
 from touchline.operators.components import connected_components
 
 BITS = 64
@@ -89,13 +89,14 @@ def _members(classes: DataFrame, max_difference: int) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prints = batch["fingerprint"].to_numpy(np.int64)
+            prints, placed = batch["fingerprint"].to_numpy(np.int64), []
             for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
                 mask = np.uint64((1 << (high - low)) - 1)
                 bits = (prints.view(np.uint64) >> np.uint64(low)) & mask
                 for turn, (index, anchor) in enumerate(anchors(bits, high - low)):
                     key = anchor * np.uint64(parts) + np.uint64(number)
-                    yield pd.DataFrame({"anchor": key.view(np.int64), "fingerprint": prints[index], "nearest": turn == 0})
+                    placed.append((key.view(np.int64), prints[index], np.full(len(index), turn == 0)))
+            yield pd.DataFrame(dict(zip(("anchor", "fingerprint", "nearest"), map(np.concatenate, zip(*placed)))))
 
     return classes.select("fingerprint").mapInPandas(place, "anchor long, fingerprint long, nearest boolean")
 
@@ -178,6 +179,7 @@ def near_duplicate_groups(
     texts have fingerprint 0 and are linked like any other. Repeated rows give
     repeated results; other columns are ignored.
     """
+    send_few_texts(docs.sparkSession)
     printed = stored(
         docs.select("doc_id", F.xxhash64("text").alias("hash"), fingerprints(F.col("text"), shingle_words).alias("fingerprint")),
         "simhash-fingerprints",

@@ -26,6 +26,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_few_texts(spark: SparkSession) -> None:
+    """Texts can be long: from now on, send at most 500 rows to Python at a time, to bound its memory."""
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) not in range(1, 501):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def with_columns_replaced(packed: DataFrame, original: list[str], added: dict[str, Column]) -> DataFrame:
     """Unpack the struct column ``doc`` and append ``added``, which win over equal names.
 
