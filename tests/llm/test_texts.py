@@ -77,7 +77,7 @@ def test_languages_of_held_out_texts(spark):
 def test_near_fingerprints_are_connected_as_by_comparing_all(spark, difference, group_size):
     rng = np.random.default_rng(difference)
     centres = rng.integers(-(2**63), 2**63, 15)
-    flips = [np.bitwise_xor.reduce([np.int64(0), *(np.int64(1) << rng.integers(0, 63, rng.integers(0, 5)))]) for _ in range(300)]
+    flips = [np.bitwise_xor.reduce([np.int64(0), *(np.int64(1) << rng.integers(0, 64, rng.integers(0, 5)))]) for _ in range(300)]
     prints = sorted({int(centres[i % 15] ^ f) for i, f in enumerate(flips)})
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     links = [(r.a, r.b) for r in simhash.near_links(table, difference, group_size).collect()]
@@ -91,11 +91,19 @@ def test_near_fingerprints_are_connected_as_by_comparing_all(spark, difference,
             if names == before:
                 return names
 
-    near = [(a, b) for a in prints for b in prints if a < b and int(np.bitwise_count(np.int64(a) ^ np.int64(b))) <= difference]
+    near = [(a, b) for a in prints for b in prints if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= difference]
     assert groups(links) == groups(near)
     assert {tuple(sorted(x)) for x in links} <= set(near)
 
 
+def test_the_highest_bit_counts_like_any_other(spark):
+    def linked(difference):
+        table = spark.createDataFrame([(0,), (difference - 2**64,)], "fingerprint long")
+        return simhash.near_links(table).count() == 1
+
+    assert linked(1 << 63 | 1 << 5 | 1) and not linked(0b1111 << 60)
+
+
 def test_benchmark_passages_are_found_and_cut(spark):
     rng = random.Random(3)
     word = lambda: rng.choice("abcdefgh")

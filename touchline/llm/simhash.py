@@ -104,6 +104,7 @@ def _members(classes: DataFrame, max_difference: int) -> DataFrame:
 def spanning_links(prints: np.ndarray, max_difference: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect what is connected by near pairs, at most one for each fingerprint.
 
+    ``prints`` are unsigned: of a negative number, NumPy counts the bits of the absolute value.
     Whatever is reached leaves the rest, so a dense group of n needs few passes over n.
     """
     rest = prints
@@ -153,7 +154,7 @@ def near_links(classes: DataFrame, max_difference: int = MAX_DIFFERENCE, group_s
             yield from linked(held, np.array([0, len(held)]))
 
     def linked(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[pd.DataFrame]:
-        prints = rows["fingerprint"].to_numpy(np.int64)
+        prints = rows["fingerprint"].to_numpy(np.int64).view(np.uint64)
         seen = np.r_[0, np.cumsum(rows["nearest"].to_numpy(bool))]
         sizes = np.diff(bounds)
         several = (sizes > 1) & (seen[bounds[1:]] > seen[bounds[:-1]])
@@ -163,7 +164,7 @@ def near_links(classes: DataFrame, max_difference: int = MAX_DIFFERENCE, group_s
             for link in spanning_links(prints[start : start + size], max_difference)
         ]
         if links:
-            yield pd.DataFrame({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
+            yield pd.DataFrame({name: np.concatenate(ends).view(np.int64) for name, ends in zip("ab", zip(*links))})
 
     return dealt.mapInPandas(compare, "a long, b long").distinct()
 
