@@ -62,6 +62,14 @@ def test_parts_of_a_credential_count_only_together(spark):
     assert found == {0: ["access", "secret", "address"], 1: [], 2: ["access"], 3: ["assign"]}
 
 
+def test_assigned_secrets_count_as_parts(spark):
+    # made-up credentials
+    access, secret, address = "AKIA" + "Q7" * 8, "aB3/" * 10, "https://store.example.org/x"
+    texts = [f"{access} AWS_SECRET_ACCESS_KEY={secret}", f"{access} secret=abcdef {address}", f"api_key={access} {address}", f"secret=abcdef {address}"]
+    found = {r.doc_id: [secret_scan.KINDS[s.kind] for s in r.spans] for r in secret_scan.scan_secrets(_docs(spark, texts)).collect()}
+    assert found == {0: ["access", "secret"], 1: ["access", "assign", "address"], 2: ["assign", "access"], 3: ["assign"]}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     words = {"aa": ["bana", "kala", "mana"], "bb": ["streng", "wurst", "pfund"]}  # made-up languages

@@ -2,8 +2,8 @@
 
 Assigned passwords and tokens, cloud access identifiers and long hexadecimal
 runs are always reported. A bare 40-character secret is reported only near an
-access identifier, and a service address only near both, as together they make
-a usable credential.
+access identifier, and a service address only near both an access identifier
+and a secret, bare or assigned, as together they make a usable credential.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 # An access identifier has 20 characters at least, a hexadecimal run 24.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-BARE_SECRET = r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+BARE_SECRET = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ADDRESS = r"""\b(?:https?|s3|jdbc:[a-z]+|postgres|mysql|redis|mongodb)://[^\s"'<>]+"""
 
 # In the order in which spans that start together are listed.
@@ -37,14 +37,18 @@ def _spans(text: Column, kind: str, pattern: str, value_from: int = 0) -> Column
     matches = F.regexp_extract_all(text, regex, F.lit(0))
     values = F.regexp_extract_all(text, regex, F.lit(2)) if value_from else matches
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    span = "struct<kind:int,start:int,end:int,fits:boolean>"
+    span = "struct<kind:int,start:int,end:int,secret:boolean,fits:boolean>"
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
         end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
         fits = piece["match"].isNotNull() & (F.length(piece["value"]) >= value_from)
-        found = F.struct(F.lit(KINDS.index(kind)).alias("kind"), begin.alias("start"), end.alias("end"), fits.alias("fits"))
+        # An access identifier is no secret, even if it is assigned as a key.
+        secret = F.lit(kind in ("assign", "secret")) & ~piece["value"].rlike(f"^{ACCESS}$")
+        found = F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"), begin.alias("start"), end.alias("end"), secret.alias("secret"), fits.alias("fits")
+        )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(found).cast(f"array<{span}>")).alias("spans"))
 
     found = F.filter(F.aggregate(pieces, start, step)["spans"], lambda s: s["fits"])
@@ -82,11 +86,9 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     # without making a row for every pair.
     near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
 
-    def beside(kind: str) -> Column:
-        return F.max(F.col("kind") == KINDS.index(kind)).over(near)
-
-    linked = found.select("doc_id", "row", "part.kind", "part.start", "part.end").select(
-        "*", beside("access").alias("by_access"), beside("secret").alias("by_secret")
+    by_access = F.max(F.col("kind") == KINDS.index("access")).over(near)
+    linked = found.select("doc_id", "row", "part.kind", "part.start", "part.end", "part.secret").select(
+        "*", by_access.alias("by_access"), F.max("secret").over(near).alias("by_secret")
     )
     reported = (
         (F.col("kind") < len(BASE_KINDS))
