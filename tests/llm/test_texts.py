@@ -81,6 +81,14 @@ def test_languages_of_held_out_texts(spark):
     assert not found[900].accepted and (found[901].lang_pred, found[901].score) == ("und", 0.0)
 
 
+def test_every_labelled_language_is_learnt(spark):
+    # made-up languages of three letters each
+    rows = [(5 * i + k, "".join(chr(0x4E00 + 3 * i + j % 3) for j in range(k, 30)), f"l{i}") for i in range(230) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.train(docs)).collect()
+    assert len(found) == len(rows) and all(r.lang_pred == r.lang for r in found)
+
+
 @pytest.mark.parametrize(("difference", "group_size"), [(3, 20_000), (3, 5), (1, 5), (5, 20_000)])
 def test_near_fingerprints_are_connected_as_by_comparing_all(spark, difference, group_size):
     rng = np.random.default_rng(difference)

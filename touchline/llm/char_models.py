@@ -16,10 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.tables import stored
+
 EDGE, SPACE = 1, 32
 BASE, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 CHUNK = 1 << 17
-MAX_LABELS = 200
+# A model has a dense column for each label, so more labels than this get several models.
+LABELS_PER_MODEL = 20
 
 
 def _letter_table() -> np.ndarray:
@@ -67,17 +70,14 @@ def hashes(codes: np.ndarray, order: int) -> list[np.ndarray]:
 def sample_by_label(rows: DataFrame, key: Column, most: int) -> DataFrame:
     """About ``most`` rows of each label (all, if fewer), chosen by a hash of ``key``.
 
-    ``rows`` has a column label; the ``MAX_LABELS`` most frequent labels count.
+    ``rows`` has a column label, without nulls.
     """
-    labels = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LABELS).collect()
-    if not labels:
-        return rows.limit(0)
-    shares = F.create_map(*[F.lit(x) for row in labels for x in (row["label"], min(1.0, most / row["count"]))])
+    shares = stored(rows.groupBy("label").agg((most / F.count("*")).alias("_share")), "label-shares")
     unit = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(unit < F.try_element_at(shares, F.col("label")))
+    return rows.withColumn("_unit", unit).join(shares, "label").where("_unit < _share").select(*rows.columns)
 
 
-def count_grams(rows: DataFrame, order: int, letters_only: bool) -> pd.DataFrame:
+def count_grams(rows: DataFrame, order: int, letters_only: bool) -> DataFrame:
     """label, gram, n: how often each run of ``order`` characters occurs in the texts of a label.
 
     ``rows`` (label, text) is a bounded sample, and so is what comes back.
@@ -95,7 +95,7 @@ def count_grams(rows: DataFrame, order: int, letters_only: bool) -> pd.DataFrame
                 yield pd.DataFrame({"label": label, "gram": strings, "n": n[inside]})
 
     counted = rows.select("label", "text").mapInPandas(count, "label string, gram string, n long")
-    return counted.groupBy("label", "gram").agg(F.sum("n").alias("n")).toPandas()
+    return counted.groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 
 def _columns(keys: np.ndarray, table: pd.DataFrame, labels: list[str]) -> np.ndarray:
@@ -105,9 +105,12 @@ def _columns(keys: np.ndarray, table: pd.DataFrame, labels: list[str]) -> np.nda
     return out
 
 
-def fit(counts: pd.DataFrame, order: int, kneser_ney: bool) -> dict:
+def fit(counts: pd.DataFrame, order: int, kneser_ney: bool, characters: int | None = None) -> dict:
     """The model of ``counts`` as plain arrays.
 
+    ``characters`` is the size of the alphabet, by default that of ``counts``;
+    models must share it for their log-likelihoods to be comparable.
+
     ``grams[k]`` and ``logs[k]`` hold k + 1 characters' hashes, sorted, and the
     log-probability of the last for each label; ``contexts[k]`` and
     ``backoffs[k]`` what a context of k + 1 characters leaves to shorter ones.
@@ -124,7 +127,7 @@ def fit(counts: pd.DataFrame, order: int, kneser_ney: bool) -> dict:
         if k + 1 < order:
             before[:, k + 1] = before[:, k] + single[:, order - 2 - k] * power
         power = np.uint64(int(power) * int(BASE) % (1 << 64))
-    characters = len(np.unique(codes[:, -1])) + 1
+    characters = characters or len(np.unique(codes[:, -1])) + 1
     model = {"labels": labels, "order": order, "grams": [], "logs": [], "contexts": [], "backoffs": []}
     model["unseen"] = -np.log(characters)
     lower, lower_keys = np.full((1, len(labels)), 1.0 / characters), np.zeros(1, np.uint64)
@@ -157,6 +160,15 @@ def fit(counts: pd.DataFrame, order: int, kneser_ney: bool) -> dict:
     return model
 
 
+def fit_all(counts: DataFrame, order: int, kneser_ney: bool, labels_per_model: int = LABELS_PER_MODEL) -> list[dict]:
+    """Models of all labels in ``counts``, in the order of the labels; the driver holds the counts of one at a time."""
+    counts = stored(counts, "gram-counts")
+    labels = sorted(row["label"] for row in counts.select("label").distinct().collect())
+    characters = counts.select(F.substring("gram", order, 1)).distinct().count() + 1
+    groups = [labels[i : i + labels_per_model] for i in range(0, len(labels), labels_per_model)]
+    return [fit(counts.where(F.col("label").isin(group)).toPandas(), order, kneser_ney, characters) for group in groups]
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return at, keys[at] == wanted
@@ -200,3 +212,9 @@ def score(texts: Sequence[str], model: dict, encode: Encoder) -> tuple[np.ndarra
     if not parts:
         return np.zeros((0, len(model["labels"]))), np.zeros(0, np.int64)
     return np.concatenate([s for s, _ in parts]), np.concatenate([n for _, n in parts])
+
+
+def score_all(texts: Sequence[str], models: list[dict], encode: Encoder) -> tuple[np.ndarray, np.ndarray]:
+    """``score`` with the labels of all ``models`` side by side."""
+    found = [score(texts, model, encode) for model in models]
+    return np.concatenate([sums for sums, _ in found], axis=1), found[0][1]

@@ -31,7 +31,7 @@ PREDICTION = "lang_pred string, score double, entropy double, accepted boolean"
 
 
 def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> dict | None:
-    """A model of the languages in ``docs`` (doc_id, text, lang); None if nothing is labelled.
+    """A model of all languages in ``docs`` (doc_id, text, lang); None if nothing is labelled.
 
     It is fitted on a sample of about ``documents_per_language`` whole texts of
     each language. A tenth of the sample is kept back to learn the usual
@@ -43,10 +43,10 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE)
         labelled.select("doc_id", "text", F.col("lang").alias("label")), F.col("doc_id"), documents_per_language
     )
     kept_back = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1000)) < 1000 * CALIBRATION_SHARE
-    counts = char_models.count_grams(sample.where(~kept_back), ORDER, letters_only=True)
-    if counts.empty:
+    models = char_models.fit_all(char_models.count_grams(sample.where(~kept_back), ORDER, letters_only=True), ORDER, kneser_ney=True)
+    if not models:
         return None
-    model = char_models.fit(counts, ORDER, kneser_ney=True)
+    model = {"models": models, "labels": [label for part in models for label in part["labels"]]}
     model["usual"], model["spread"] = np.full(len(model["labels"]), np.inf), np.zeros(len(model["labels"]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -54,7 +54,7 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE)
         encode = char_models.Encoder(ORDER, letters_only=True)
         for batch in batches:
             known = batch[batch["label"].isin(shared.value["labels"])]
-            sums, n = char_models.score(known["text"].tolist(), shared.value, encode)
+            sums, n = char_models.score_all(known["text"].tolist(), shared.value["models"], encode)
             own = np.searchsorted(np.array(shared.value["labels"], object), known["label"].to_numpy(object))
             yield pd.DataFrame({"label": own, "entropy": -sums[np.arange(len(own)), own] / np.maximum(n, 1), "n": n})
 
@@ -90,7 +90,7 @@ def predict(text: Column, docs: DataFrame, model: dict | None) -> Column:
         model, encode = shared.value, char_models.Encoder(ORDER, letters_only=True)
         names = np.array(model["labels"], object)
         for texts in batches:
-            sums, n = char_models.score(texts.tolist(), model, encode)
+            sums, n = char_models.score_all(texts.tolist(), model["models"], encode)
             entropy = -sums / np.maximum(n, 1)[:, None]
             best = entropy.argmin(axis=1)
             least = entropy[np.arange(len(best)), best]

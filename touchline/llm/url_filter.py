@@ -60,7 +60,7 @@ def train(judged: DataFrame, urls_per_verdict: int = URLS_PER_VERDICT) -> dict |
     sample = char_models.sample_by_label(judged.where(F.col("url") != ""), F.col("url"), urls_per_verdict)
     kept_back = F.pmod(F.xxhash64(F.lit("calibration"), "url"), F.lit(1000)) < 1000 * CALIBRATION_SHARE
     texts = sample.select("label", F.col("url").alias("text"), kept_back.alias("kept_back"))
-    counts = char_models.count_grams(texts.where("not kept_back"), ORDER, letters_only=False)
+    counts = char_models.count_grams(texts.where("not kept_back"), ORDER, letters_only=False).toPandas()
     if counts["label"].nunique() < 2:
         return None
     model = char_models.fit(counts, ORDER, kneser_ney=False) | {"limit": 0.0}
