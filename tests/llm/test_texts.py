@@ -89,6 +89,12 @@ def test_every_labelled_language_is_learnt(spark):
     assert len(found) == len(rows) and all(r.lang_pred == r.lang for r in found)
 
 
+def test_languages_of_one_document_are_learnt(spark):
+    # made-up languages of one letter each
+    docs = spark.createDataFrame([(i, chr(0x4E00 + i) * 30, f"l{i}") for i in range(60)], "doc_id long, text string, lang string")
+    assert len(language_id.train(docs)["labels"]) == 60
+
+
 @pytest.mark.parametrize(("difference", "group_size"), [(3, 20_000), (3, 5), (1, 5), (5, 20_000)])
 def test_near_fingerprints_are_connected_as_by_comparing_all(spark, difference, group_size):
     rng = np.random.default_rng(difference)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import char_models
-from touchline.llm.tables import read_table, send_few_texts, with_columns_replaced
+from touchline.llm.tables import read_table, send_few_texts, stored, with_columns_replaced
 
 ORDER = 4
 DOCUMENTS_PER_LANGUAGE = 2000
@@ -35,14 +35,18 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE)
 
     It is fitted on a sample of about ``documents_per_language`` whole texts of
     each language. A tenth of the sample is kept back to learn the usual
-    cross-entropy of each language.
+    cross-entropy of each language, but never all documents of one. A language
+    of which nothing is kept back accepts every text that it fits best.
     """
     send_few_texts(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = char_models.sample_by_label(
         labelled.select("doc_id", "text", F.col("lang").alias("label")), F.col("doc_id"), documents_per_language
     )
-    kept_back = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1000)) < 1000 * CALIBRATION_SHARE
+    drawn = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1000)) < 1000 * CALIBRATION_SHARE
+    sample = stored(sample.select("label", "text", drawn.alias("drawn")), "language-sample")
+    others = stored(sample.groupBy("label").agg(F.bool_or(~F.col("drawn")).alias("others")), "language-others")
+    sample, kept_back = sample.join(others, "label"), F.col("drawn") & F.col("others")
     models = char_models.fit_all(char_models.count_grams(sample.where(~kept_back), ORDER, letters_only=True), ORDER, kneser_ney=True)
     if not models:
         return None
