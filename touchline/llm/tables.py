@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,21 @@ def send_few_texts(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
 
 
+@contextmanager
+def few_rows_at_a_time(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Send at most ``rows`` rows to Python at a time in jobs that run within this block.
+
+    Texts can be long; this bounds their memory. The setting of the session comes back afterwards.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_columns_replaced(packed: DataFrame, original: list[str], added: dict[str, Column]) -> DataFrame:
     """Unpack the struct column ``doc`` and append ``added``, which win over equal names.
 
