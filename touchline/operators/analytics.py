@@ -17,11 +17,15 @@ HIST_BINS = 15
 
 
 def headline_kpis(rows: DataFrame) -> DataFrame:
+    """Games, mean points for and against, and win rate; NULL where the column is absent."""
+    def mean(name: str) -> Column:
+        return F.avg(name) if name in rows.columns else F.lit(None).cast("double")
+
     return rows.agg(
         F.count(F.lit(1)).cast("bigint").alias("games"),
-        F.avg("team_score").alias("avg_pts_for"),
-        F.avg("opponent_score").alias("avg_pts_against"),
-        F.avg("is_win").alias("win_rate"),
+        mean("team_score").alias("avg_pts_for"),
+        mean("opponent_score").alias("avg_pts_against"),
+        mean("is_win").alias("win_rate"),
     )
 
 

@@ -18,7 +18,10 @@ Spark plans with a partial ``WindowGroupLimit`` on both sides of the shuffle.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,6 +107,14 @@ def enforce_contract(df: DataFrame, contract: Contract, stage: str = "before_cle
             )
 
 
+def warn_of_absent(df: DataFrame, expected: Sequence[str], purpose: str) -> list[str]:
+    """Warn of ``expected`` columns that ``df`` lacks, and return them; nothing fails."""
+    absent = [c for c in expected if c not in df.columns]
+    if absent:
+        warnings.warn(f"{purpose}: no column {', '.join(absent)}; what needs it is left out", stacklevel=2)
+    return absent
+
+
 def check_columns(df: DataFrame, contract: Contract, stage: str = "before_cleaning") -> None:
     """Raise when a required column is absent (a schema check, no data read)."""
     missing = [c for c in contract.required_columns if c not in df.columns]
@@ -258,13 +269,65 @@ def metrics_row(contract: Contract, counts: dict) -> dict:
     }
 
 
-def clean_table(raw: DataFrame, contract: Contract, check: bool = True, keep_order: bool = False) -> DataFrame:
+def sort_out(raw: DataFrame, contract: Contract) -> DataFrame:
+    """The clean rows and the bad rows of a raw layer, from one pass over it.
+
+    A row is bad if a required column is missing or does not parse. Clean rows
+    (``fate`` 'clean') are the first good row of each key, typed as the
+    cleaner types them. Bad rows (``fate`` 'bad') are all kept, repeats too:
+    ``raw`` holds the whole row as it came and ``faults`` each bad column
+    with its name, value and problem ('missing' or 'unparsed').
+
+    As in ``first_valid_per_key``, only the keys are parsed before the one
+    shuffle, and rows without a key are spread by a salt.
+    """
+    raw = standardize_columns(raw)
+    check_columns(raw, contract)
+    columns = [c for c in contract.columns if c in raw.columns]
+    keys = {k: f"_key_{k}" for k in contract.dedupe_subset if k in columns}
+    keyed = coerce(blank_missing(raw.select(F.struct(*columns).alias("raw"), ORD, *keys), skip=(ORD,)), contract)
+    keyed = keyed.withColumnsRenamed(keys)
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys.values()], F.lit(False))
+    salt = F.when(no_key | F.lit(not keys), F.xxhash64(ORD)).otherwise(F.lit(0).cast("bigint"))
+    dealt = keyed.withColumn("_salt", salt).repartition(*keys.values(), "_salt")
+    typed = coerce(blank_missing(dealt.select("*", "raw.*"), skip=(ORD,)), contract)
+
+    def fault(c: str) -> Column:
+        was = F.col("raw")[c]
+        problem = F.when(null_if_missing(was).isNull(), "missing").when(F.col(c).isNull(), "unparsed")
+        named = F.struct(F.lit(c).alias("column_name"), was.alias("value"), problem.alias("problem"))
+        return F.when(problem.isNotNull(), named)
+
+    judged = typed.withColumn("faults", F.array_compact(F.array(*[fault(c) for c in contract.non_nullable])))
+    bad = F.size("faults") > 0
+    first = F.row_number().over(Window.partitionBy(*keys.values(), "_salt").orderBy(bad, ORD)) == 1
+    return judged.withColumn("_first", first).where(bad | F.col("_first")).select(
+        *columns, ORD, F.when(bad, F.col("raw")).alias("raw"), "faults", F.when(bad, "bad").otherwise("clean").alias("fate")
+    )
+
+
+def list_faults(sorted_rows: DataFrame, contract: Contract, response_id: Column) -> DataFrame:
+    """One row for each bad value among the rows of ``sort_out``."""
+    return sorted_rows.where("fate = 'bad'").select(
+        F.lit(contract.table_name).alias("table_name"), response_id.cast("bigint").alias("response_id"),
+        F.col("raw")[contract.dedupe_subset[0]].alias("record_id"), F.inline("faults"),
+    )
+
+
+def clean_table(raw: DataFrame, contract: Contract, check: bool = True, keep_order: bool = False,
+                on_null: str = "fail") -> DataFrame:
     """Clean one raw layer against ``contract``.
 
     ``raw`` holds the contract columns plus ``_ord``. With ``check`` the
-    contract is enforced first (one aggregate action). The result has the
+    contract is enforced first (one aggregate action). With ``on_null="drop"``
+    rows that lack a required value are dropped instead. The result has the
     contract columns in order, plus ``_ord`` when ``keep_order`` is set.
     """
+    if on_null not in ("fail", "drop"):
+        raise ValueError(f"on_null must be 'fail' or 'drop', not {on_null!r}")
+    if on_null == "drop":
+        kept = sort_out(raw, contract).where("fate = 'clean'")
+        return kept.select(*[c for c in contract.columns if c in kept.columns], *([ORD] if keep_order else []))
     prepared = prepare(raw, contract)
     if check:
         enforce_contract(prepared, contract)

@@ -55,24 +55,28 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return fact.join(side, fact[fact_key] == side[key], "left").drop(side[key])
 
 
-def build_unified(fact: DataFrame, teams: DataFrame, venues: DataFrame,
+def build_unified(fact: DataFrame, teams: DataFrame, venues: DataFrame | None = None,
                   max_rows: int | None = None) -> DataFrame:
     """One wide row per fact row: 12 fact, 6 team, 6 opponent and 9 venue columns.
 
     The fact's ``venue_name`` becomes ``venue_name_x`` and the venue page's
     ``venue_name_y``. Extra fact columns (such as an ordering column) are kept
-    at the end.
+    at the end. A join whose key the fact lacks is left out and adds no columns,
+    and so are venues when there is no table of them.
     """
     extra = [c for c in fact.columns if c not in SCOREBOARD_COLUMNS]
     f = fact.withColumnRenamed("venue_name", "venue_name_x")
     t = teams.select(*TEAMS.columns)
     small = fits_broadcast(t, max_rows)
-    f = join_dimension(f, t, "team_id", "team_id", "team_", max_rows, small)
-    f = join_dimension(f, t, "opponent_id", "team_id", "opp_", max_rows, small)
+    for key, prefix in (("team_id", "team_"), ("opponent_id", "opp_")):
+        if key in f.columns:
+            f = join_dimension(f, t, key, "team_id", prefix, max_rows, small)
+    if venues is None or "venue_id" not in f.columns:
+        return f.select(*[c for c in UNIFIED_COLUMNS if c in f.columns], *extra)
     v = venues.select(*VENUES.columns).withColumnRenamed("venue_name", "venue_name_y")
     v = sized_broadcast(v, max_rows)
     f = f.join(v, f["venue_id"] == v["venue_id"], "left").drop(v["venue_id"])
-    return f.select(*UNIFIED_COLUMNS, *extra)
+    return f.select(*[c for c in UNIFIED_COLUMNS if c in f.columns], *extra)
 
 
 def match_rates(fact: DataFrame, teams: DataFrame, venues: DataFrame,

@@ -11,13 +11,20 @@ skipped; that is looked up in the small table of combinations that occur.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def team_game_outcomes(unified: DataFrame) -> DataFrame:
-    """Add ``point_diff`` (BIGINT) and ``is_win`` (INT, 1 only when point_diff > 0)."""
+    """Add ``point_diff`` (BIGINT) and ``is_win`` (INT, 1 only when point_diff > 0).
+
+    Both are NULL when the table lacks a score column.
+    """
+    if not {"team_score", "opponent_score"} <= set(unified.columns):
+        return unified.withColumns({"point_diff": F.lit(None).cast("bigint"), "is_win": F.lit(None).cast("int")})
     diff = F.col("team_score") - F.col("opponent_score")
     return unified.withColumns({
         "point_diff": diff.cast("bigint"),
@@ -25,6 +32,10 @@ def team_game_outcomes(unified: DataFrame) -> DataFrame:
     })
 
 
+# What the filters and the headline numbers can use beyond the required columns.
+DASHBOARD_COLUMNS = ("season", "week", "team_team_name", "opponent_score", "team_score", "is_home")
+
+
 @dataclass(frozen=True)
 class GameFilter:
     """Dashboard selections; ``None`` means the default (everything non-NULL)."""
@@ -77,8 +88,16 @@ def filter_games(games: DataFrame, spec: GameFilter = GameFilter(), cells: DataF
 
 
 def filter_options(games: DataFrame) -> DataFrame:
-    """Choices per option, each narrowed by the earlier filters: ``option, value``."""
+    """Choices per option, each narrowed by the earlier filters: ``option, value``.
+
+    A column that the table lacks offers no choice and narrows nothing.
+    """
+    def known(*names: str) -> Column:
+        return reduce(and_, [F.col(c).isNotNull() for c in names if c in games.columns], F.lit(True))
+
     def opt(name: str, col: str, where: Column | None = None) -> DataFrame:
+        if col not in games.columns:
+            return games.sparkSession.createDataFrame([], "option string, value string")
         src = games if where is None else games.where(where)
         return src.where(F.col(col).isNotNull()).select(
             F.lit(name).alias("option"), F.col(col).cast("string").alias("value")
@@ -86,8 +105,8 @@ def filter_options(games: DataFrame) -> DataFrame:
 
     return (
         opt("season", "season")
-        .unionByName(opt("seasontype", "seasontype", F.col("season").isNotNull()))
-        .unionByName(opt("week", "week", F.col("season").isNotNull() & F.col("seasontype").isNotNull()))
+        .unionByName(opt("seasontype", "seasontype", known("season")))
+        .unionByName(opt("week", "week", known("season", "seasontype")))
         .unionByName(opt("team", "team_team_name"))
     )
 

@@ -57,10 +57,11 @@ RAW_VENUE_COLUMNS = (
 )
 
 
-# The next number outside a string, after all that stands before it.
+# The next number outside a string, after all that stands before it. A number that stands
+# where a key belongs stays bare, so that such a body still does not parse.
 NUMBER = (
     r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]])"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]])(?!\s*:)"
 )
 
 
@@ -136,7 +137,7 @@ def flatten_scoreboard(feed: DataFrame) -> DataFrame:
     text. Events whose first competition has fewer than two competitors give no
     rows. Season, season type and week come from the request, not the body.
     """
-    p = with_scoreboard_payload(feed).where("_usable")
+    p = with_scoreboard_payload(feed.where("http_status = 200"))  # other unusable bodies have no events
     events = p.select(
         "response_id", "season", "seasontype", "week",
         F.posexplode(F.col("_payload.events")).alias("event_index", "e"),
@@ -185,12 +186,8 @@ def flatten_teams(feed: DataFrame) -> DataFrame:
     Later sports and leagues are ignored; an entry without a team object gives
     a row of NULLs; the logo is the first logo's ``href``.
     """
-    v = parse_body_text(F.col("body"))
-    p = (
-        feed.withColumn("_v", v)
-        .where(usable(F.col("http_status"), F.col("_v")))
-        .select("response_id", F.try_variant_get(F.col("_v"), "$", TEAM_PAYLOAD).alias("_payload"))
-    )
+    payload = F.try_variant_get(parse_body_text(F.col("body")), "$", TEAM_PAYLOAD)
+    p = feed.where("http_status = 200").select("response_id", payload.alias("_payload"))
     league = F.get(F.get(F.col("_payload.sports"), 0)["leagues"], 0)
     entries = p.select("response_id", F.posexplode(league["teams"]).alias("team_index", "t"))
     t = F.col("t.team")
@@ -222,8 +219,8 @@ def venue_items(index: DataFrame) -> DataFrame:
     items = F.try_variant_get(F.col("_v"), "$.items", "array<variant>")
     texts = F.try_variant_get(parse_body_text(F.col("body")), "$.items", "array<variant>")
     lists = (
-        index.withColumn("_v", parse_body(F.col("body")))
-        .where(usable(F.col("http_status"), F.col("_v")))
+        index.where("http_status = 200")
+        .withColumn("_v", parse_body(F.col("body")))
         .select("response_id", F.posexplode(F.arrays_zip(items.alias("item"), texts.alias("text"))).alias("item_index", "both"))
         .select("response_id", "item_index", "both.item", "both.text")
     )
@@ -232,24 +229,21 @@ def venue_items(index: DataFrame) -> DataFrame:
     as_obj = F.col("item").try_cast("map<string,variant>")
     is_obj = as_obj.isNotNull()
     ref = F.try_variant_get(F.col("item"), '$["$ref"]', "string")
+    refers = F.map_contains_key(as_obj, "$ref")  # also when the reference is null, and so leads nowhere
     return lists.select(
         "response_id",
         F.col("item_index").cast("int").alias("item_index"),
         F.when(is_str, F.nullif(F.try_variant_get(F.col("item"), "$", "string"), F.lit("")))
-        .when(is_obj & ref.isNotNull(), ref)
+        .when(is_obj & refers, ref)
         .alias("url"),
-        F.when(is_obj & ref.isNull() & (F.size(as_obj) > 0), F.col("text")).alias("doc"),
+        F.when(is_obj & ~refers & (F.size(as_obj) > 0), F.col("text")).alias("doc"),
     )
 
 
 def usable_pages(pages: DataFrame) -> DataFrame:
     """Venue pages that can serve as documents: ``url, doc``."""
-    v = parse_body_text(F.col("body"))
-    return (
-        pages.withColumn("_v", v)
-        .where(usable(F.col("http_status"), F.col("_v")))
-        .select("url", F.col("_v").alias("page_doc"))
-    )
+    objects = F.filter(F.array(parse_body_text(F.col("body"))), is_json_object)  # a filter above would parse again
+    return pages.where("http_status = 200").select("url", F.explode(objects).alias("page_doc"))
 
 
 def resolve_venue_documents(index: DataFrame, pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_whole_number, standard_name
-from touchline.operators import analytics, audits, clean, enrich, filters, ingest, quality, sketches
+from touchline.operators import analytics, audits, clean, elo, enrich, filters, ingest, pregame, quality, sketches
 from touchline.operators.contracts import SCOREBOARD, TEAMS, VENUES
 from touchline.plans import layers
 from touchline.sources.tables import SCHEMAS, read_table
@@ -25,17 +25,20 @@ METRIC_COLUMNS = ("table_name", "raw_rows", "raw_columns", "dropped_rows_missing
 # ---------------------------------------------------------------- ingest
 
 def ingest_scoreboard_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw team-game rows (text) flattened from usable scoreboard responses."""
+    """Raw team-game rows (text) flattened from usable scoreboard responses; unusable ones are set aside."""
+    layers.rejects(spark, source_dir)
     return layers.raw_feed_games(spark, source_dir)
 
 
 def ingest_team_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw team rows (text) from the first league of each usable team list."""
+    """Raw team rows (text) from the first league of each usable team list; unusable ones are set aside."""
+    layers.rejects(spark, source_dir)
     return layers.raw_teams(spark, source_dir).drop(layers.ORD)
 
 
 def ingest_venue_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw venue rows resolved from venue lists and pages, with time zones."""
+    """Raw venue rows resolved from venue lists and pages, with time zones; what does not resolve is set aside."""
+    layers.rejects(spark, source_dir)
     return layers.raw_venues(spark, source_dir).drop(layers.ORD)
 
 
@@ -93,6 +96,21 @@ def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def clean_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean all three raw layers without stopping at bad values, and list every bad value.
+
+    The clean rows and the bad ones are stored side by side (``layers.sorted_out``).
+    """
+    scoreboard, teams, venues = (layers.sorted_out(spark, source_dir, c) for c in (SCOREBOARD, TEAMS, VENUES))
+    fetched = F.when(F.col(layers.ORD)["src"] == 1, F.col(layers.ORD)["pos"])  # archive rows come from no response
+    listed = F.col(layers.ORD)["response_id"]
+    return (
+        clean.list_faults(scoreboard, SCOREBOARD, fetched)
+        .unionByName(clean.list_faults(teams, TEAMS, listed))
+        .unionByName(clean.list_faults(venues, VENUES, listed))
+    )
+
+
 def standardize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source column names mapped to their standard form, per table.
 
@@ -111,6 +129,19 @@ def build_unified(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.unified(spark, source_dir)
 
 
+def unify_minimal(fact: DataFrame, teams: DataFrame, venues: DataFrame | None = None) -> DataFrame:
+    """Join, judge and filter an export that may lack optional columns, warning of those it lacks."""
+    games = filters.team_game_outcomes(enrich.build_unified(fact, teams, venues))
+    clean.warn_of_absent(games, filters.DASHBOARD_COLUMNS, "team games")
+    return filters.filter_games(games)
+
+
+def unify_minimal_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team games with outcomes, made from an export of only the required columns."""
+    export = layers.clean_scoreboard(spark, source_dir).select(*SCOREBOARD.required_columns)
+    return unify_minimal(export, layers.clean_teams(spark, source_dir))
+
+
 def validate_unified(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.validate_unified(layers.unified(spark, source_dir))
 
@@ -202,30 +233,22 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def two_team_comparison(spark: SparkSession, source_dir: str, team_a: str | None = None,
                         team_b: str | None = None) -> DataFrame:
-    """Records of two team names side by side (default: the two most-listed names)."""
-    if team_a is None or team_b is None:
-        team_a, team_b = _busiest_names(spark, source_dir, 2)
-    spec = filters.GameFilter(teams=(team_a, team_b))
+    """Records of two team names side by side (default: the first two names in code-point order)."""
+    chosen = (team_a, team_b) if team_a is not None and team_b is not None else _first_names(spark, source_dir, 2)
+    spec = filters.GameFilter(teams=chosen)
     return analytics.team_summary(filtered(spark, source_dir, spec))
 
 
 def team_weekly_profile(spark: SparkSession, source_dir: str, team: str | None = None) -> DataFrame:
-    """Weekly scoring of one team name (default: the most-listed name)."""
-    if team is None:
-        (team,) = _busiest_names(spark, source_dir, 1)
-    return analytics.team_weekly_profile(filtered(spark, source_dir, filters.GameFilter(teams=(team,))))
-
-
-def _busiest_names(spark: SparkSession, source_dir: str, k: int) -> tuple[str, ...]:
-    """The ``k`` team names with the most clean team rows (a top-k, collected)."""
-    t = layers.clean_teams(spark, source_dir).select("team_id", "team_name")
-    g = layers.clean_scoreboard(spark, source_dir).groupBy("team_id").count()
-    top = (
-        g.join(t, "team_id").groupBy("team_name").agg(F.sum("count").alias("n"))
-        .orderBy(F.desc("n"), "team_name").limit(k).collect()
-    )
-    names = tuple(r["team_name"] for r in top)
-    return names + (names[-1],) * (k - len(names)) if names else ("",) * k
+    """Weekly scoring of one team name (default: the first name in code-point order)."""
+    chosen = (team,) if team is not None else _first_names(spark, source_dir, 1)
+    return analytics.team_weekly_profile(filtered(spark, source_dir, filters.GameFilter(teams=chosen)))
+
+
+def _first_names(spark: SparkSession, source_dir: str, k: int) -> tuple[str, ...]:
+    """The first ``k`` team names with games, in code-point order."""
+    names = layers.outcomes(spark, source_dir).where("team_team_name is not null").select("team_team_name").distinct()
+    return tuple(row[0] for row in names.orderBy("team_team_name").limit(k).collect())
 
 
 def home_road_splits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,6 +277,18 @@ def rolling_team_form(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.rolling_form(layers.clean_scoreboard(spark, source_dir))
 
 
+def pregame_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pregame.pregame_features(layers.unified(spark, source_dir))
+
+
+def elo_ratings_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    return elo.ratings_by_season(layers.league_games(spark, source_dir))
+
+
+def elo_parameter_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    return elo.search_settings(layers.league_games(spark, source_dir))
+
+
 def strength_of_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.strength_of_schedule(layers.clean_scoreboard(spark, source_dir))
 

@@ -20,8 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import clean, enrich, filters, ingest
-from touchline.operators.contracts import SCOREBOARD, TEAMS, VENUES
+from touchline.operators import clean, elo, enrich, filters, ingest
+from touchline.operators.contracts import SCOREBOARD, TEAMS, VENUES, Contract
 from touchline.session import checkpoint_root
 from touchline.sources import files
 from touchline.sources.tables import SOURCE_TABLES, read_archive, read_table, table_path
@@ -37,6 +37,9 @@ LAYER_SOURCES = {
     "raw_feed_games": ("scoreboard_feed",),
     "raw_teams": ("team_feed",),
     "raw_venues": ("venue_index", "venue_pages", "zone_lookups"),
+    "sorted_scoreboard": ("scoreboard_raw", "scoreboard_feed"),
+    "sorted_teams": ("team_feed",),
+    "sorted_venues": ("venue_index", "venue_pages", "zone_lookups"),
     "rejects": ("scoreboard_feed", "team_feed", "venue_index", "venue_pages"),
 }
 
@@ -214,6 +217,26 @@ def clean_venues(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_layer(spark, source_dir, "clean_venues", lambda: raw_venues(spark, source_dir), VENUES).select(*VENUES.columns)
 
 
+def sorted_out(spark: SparkSession, source_dir: str, contract: Contract) -> DataFrame:
+    """The clean and the bad rows of a raw layer (see ``clean.sort_out``), stored in a folder for each fate."""
+    raw = {"scoreboard": raw_scoreboard, "teams": raw_teams, "venues": raw_venues}[contract.table_name]
+    df = materialized(spark, source_dir, f"sorted_{contract.table_name}", lambda: clean.sort_out(
+        raw(spark, source_dir).select(*contract.columns, ORD), contract), partition_by="fate")
+    return df if "fate" in df.columns else df.withColumn("fate", F.lit("clean"))  # an empty table has no partition folder
+
+
+def team_leagues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``team_id, league``: the league whose list gave the clean team its row."""
+    teams = _clean_layer(spark, source_dir, "clean_teams", lambda: raw_teams(spark, source_dir), TEAMS)
+    lists = read_table(spark, source_dir, "team_feed").select("response_id", "league")
+    return teams.select("team_id", F.col(ORD)["response_id"].alias("response_id")).join(lists, "response_id").select("team_id", "league")
+
+
+def league_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per game between two teams in a known season, with the league it belongs to."""
+    return elo.with_leagues(clean_scoreboard(spark, source_dir), team_leagues(spark, source_dir))
+
+
 def unified(spark: SparkSession, source_dir: str, keep_order: bool = False) -> DataFrame:
     """The unified table (``_ord`` kept on request)."""
     df = materialized(spark, source_dir, "unified", lambda: enrich.build_unified(
