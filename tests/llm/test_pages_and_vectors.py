@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import os
 
@@ -33,6 +34,35 @@ def test_damage_is_noticed():
         list(warc.read_records(io.BytesIO(changed[: len(changed) // 2])))
 
 
+def test_archives_of_other_tools_are_read():
+    """A made-up crawl archive with records of all kinds, stated lengths and digests missing or in hex."""
+
+    def record(kind, block, **more):
+        head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}-7>", "Content-Length": str(len(block)), **more}
+        lines = "".join(f"{name.replace('_', '-')}: {value}\r\n" for name, value in head.items())
+        return gzip.compress(b"WARC/1.0\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    http = {"Content_Type": "application/http; msgtype=response"}
+    digest = hashlib.sha1(b"caf\xe9").hexdigest()
+    archive = [
+        record("warcinfo", b"software: crawler\r\n", Content_Type="application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\nHost: h\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        record("response", b"HTTP/1.1 200 OK\nX-Name: \xe9\n\ncaf\xe9", **http),
+        record("response", b"HTTP/1.1 200 OK\r\n\r\ncaf\xe9", WARC_Payload_Digest=f"sha1:{digest}", **http),
+        record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\ncaf\xe9", WARC_Payload_Digest="md5:00", **http),
+        record("response", b"HTTP/1.1 204 No Content", **http),
+        record("revisit", b"", WARC_Refers_To="<urn:uuid:response-7>", **http),
+        record("metadata", b"fetchTimeMs: 5"),
+    ]
+    found = list(warc.read_records(io.BytesIO(b"".join(archive)), payloads=True))
+    assert [r["record_type"] for r in found] == ["warcinfo", "request", *["response"] * 4, "revisit", "metadata"]
+    assert [r["payload"] for r in found] == [b"software: crawler\r\n", b"", *[b"caf\xe9"] * 3, b"", None, b"fetchTimeMs: 5"]
+    assert [r["payload_bytes"] for r in found] == [19, 0, 4, 4, 9, 0, None, 14]
+    assert [r["intact"] for r in found] == [True] * 4 + [False] + [True] * 3
+    assert found[2]["payload_digest"] == found[3]["payload_digest"] == digest and found[6]["payload_digest"] is None
+    assert {r["page_id"] for r in found} == {None} and found[0]["record_id"] == "<urn:uuid:warcinfo-7>"
+
+
 def test_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 64)
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 7)

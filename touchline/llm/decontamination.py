@@ -164,7 +164,8 @@ def find_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, item_word
                     rows.append((len(words), [a for a, _ in spans], [b for _, b in spans], sorted(hit)))
                 yield pd.DataFrame(rows, columns=["words", "starts", "ends", "items"])
 
-        found = found.select("doc", scan("doc.text", "hits").alias("hits"))
+        # A filter on the hits would otherwise be moved below them and scan every text again.
+        found = found.select("doc", scan.asNondeterministic()("doc.text", "hits").alias("hits"))
         if turn + 1 < turns:
             found = stored(found, "benchmark-hits")
     return found

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import char_models
+from touchline.llm.char_models import Encoder, count_grams, fit_all, sample_by_label, score_all
 from touchline.llm.tables import read_table, send_few_texts, stored, with_columns_replaced
 
 ORDER = 4
@@ -40,14 +40,14 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE)
     """
     send_few_texts(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = char_models.sample_by_label(
+    sample = sample_by_label(
         labelled.select("doc_id", "text", F.col("lang").alias("label")), F.col("doc_id"), documents_per_language
     )
     drawn = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1000)) < 1000 * CALIBRATION_SHARE
     sample = stored(sample.select("label", "text", drawn.alias("drawn")), "language-sample")
     others = stored(sample.groupBy("label").agg(F.bool_or(~F.col("drawn")).alias("others")), "language-others")
     sample, kept_back = sample.join(others, "label"), F.col("drawn") & F.col("others")
-    models = char_models.fit_all(char_models.count_grams(sample.where(~kept_back), ORDER, letters_only=True), ORDER, kneser_ney=True)
+    models = fit_all(count_grams(sample.where(~kept_back), ORDER, letters_only=True), ORDER, kneser_ney=True)
     if not models:
         return None
     model = {"models": models, "labels": [label for part in models for label in part["labels"]]}
@@ -55,10 +55,10 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = char_models.Encoder(ORDER, letters_only=True)
+        encode = Encoder(ORDER, letters_only=True)
         for batch in batches:
             known = batch[batch["label"].isin(shared.value["labels"])]
-            sums, n = char_models.score_all(known["text"].tolist(), shared.value["models"], encode)
+            sums, n = score_all(known["text"].tolist(), shared.value["models"], encode)
             own = np.searchsorted(np.array(shared.value["labels"], object), known["label"].to_numpy(object))
             yield pd.DataFrame({"label": own, "entropy": -sums[np.arange(len(own)), own] / np.maximum(n, 1), "n": n})
 
@@ -91,10 +91,10 @@ def predict(text: Column, docs: DataFrame, model: dict | None) -> Column:
 
     @F.pandas_udf(PREDICTION)
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, encode = shared.value, char_models.Encoder(ORDER, letters_only=True)
+        model, encode = shared.value, Encoder(ORDER, letters_only=True)
         names = np.array(model["labels"], object)
         for texts in batches:
-            sums, n = char_models.score_all(texts.tolist(), model["models"], encode)
+            sums, n = score_all(texts.tolist(), model["models"], encode)
             entropy = -sums / np.maximum(n, 1)[:, None]
             best = entropy.argmin(axis=1)
             least = entropy[np.arange(len(best)), best]

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import char_models
+from touchline.llm.char_models import Encoder, count_grams, fit, sample_by_label, score
 from touchline.llm.tables import read_table, with_columns_replaced
 
 ALLOW, BLOCK = "allow", "block"
@@ -57,13 +57,13 @@ def train(judged: DataFrame, urls_per_verdict: int = URLS_PER_VERDICT) -> dict |
     They are fitted on about ``urls_per_verdict`` URLs of each verdict, less a
     tenth that sets the limit. None unless both verdicts occur.
     """
-    sample = char_models.sample_by_label(judged.where(F.col("url") != ""), F.col("url"), urls_per_verdict)
+    sample = sample_by_label(judged.where(F.col("url") != ""), F.col("url"), urls_per_verdict)
     kept_back = F.pmod(F.xxhash64(F.lit("calibration"), "url"), F.lit(1000)) < 1000 * CALIBRATION_SHARE
     texts = sample.select("label", F.col("url").alias("text"), kept_back.alias("kept_back"))
-    counts = char_models.count_grams(texts.where("not kept_back"), ORDER, letters_only=False).toPandas()
+    counts = count_grams(texts.where("not kept_back"), ORDER, letters_only=False).toPandas()
     if counts["label"].nunique() < 2:
         return None
-    model = char_models.fit(counts, ORDER, kneser_ney=False) | {"limit": 0.0}
+    model = fit(counts, ORDER, kneser_ney=False) | {"limit": 0.0}
     ratio = likelihood_ratio(F.col("text"), judged, model)
     # The middle between the verdicts' medians, which the number of URLs of each does not move.
     middle = texts.where("kept_back").select("label", ratio.alias("ratio")).groupBy("label").agg(F.percentile("ratio", 0.5)).collect()
@@ -78,10 +78,10 @@ def likelihood_ratio(url: Column, rows: DataFrame, model: dict) -> Column:
 
     @F.pandas_udf("double")
     def ratio(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = char_models.Encoder(ORDER, letters_only=False)
+        encode = Encoder(ORDER, letters_only=False)
         allow, block = map(shared.value["labels"].index, (ALLOW, BLOCK))
         for urls in batches:
-            sums, n = char_models.score(urls.tolist(), shared.value, encode)
+            sums, n = score(urls.tolist(), shared.value, encode)
             yield pd.Series((sums[:, allow] - sums[:, block]) / np.maximum(n, 1))
 
     return ratio(F.coalesce(url, F.lit("")))

@@ -28,7 +28,7 @@ REVISIT_FROM_BYTES = 1000
 ARCHIVE_BYTES = 1 << 30
 
 MANIFEST = "archive string, records long"
-RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, intact boolean, payload binary"
+RECORDS = "record_id string, page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, intact boolean, payload binary"
 
 
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
@@ -40,8 +40,19 @@ def _urn(page_id: int | None) -> str:
 
 
 def _page_id(urn: str | None) -> int | None:
-    number = re.search(r"-?\d+", urn or "")
-    return int(number[0]) if number else None
+    """The number in an identifier made by ``_urn``; other tools name records in other ways."""
+    number = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(number[1]) if number else None
+
+
+def _sha1(digest: str | None) -> str | None:
+    """A stated SHA-1 digest (base 32 or hex) as hex; None if there is none or it is of another kind."""
+    name, _, value = (digest or "").partition(":")
+    if name.lower() not in ("sha1", "sha-1"):
+        return None
+    if re.fullmatch("[0-9A-Fa-f]{40}", value):
+        return value.lower()
+    return base64.b32decode(value.upper()).hex() if re.fullmatch("[2-7A-Za-z]{32}", value) else None
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool) -> bytes:
@@ -80,12 +91,13 @@ class Member:
             self.raw = self.z.unused_data if self.z.eof else self.z.unconsumed_tail
         return bool(self.out)
 
-    def line(self) -> str:
+    def line(self, most: int = BLOCK) -> bytes:
+        """The next line with its end, or ``most`` bytes of it."""
         line = b""
-        while not line.endswith(b"\n") and self._more():
-            end = self.out.find(b"\n") + 1 or len(self.out)
+        while len(line) < most and not line.endswith(b"\n") and self._more():
+            end = min(self.out.find(b"\n") + 1 or len(self.out), most - len(line))
             line, self.out = line + self.out[:end], self.out[end:]
-        return line.decode("utf-8", "replace").rstrip("\r\n")
+        return line
 
     def pieces(self, size: int) -> Iterator[bytes]:
         while size:
@@ -102,47 +114,58 @@ class Member:
         return self.raw
 
 
-def _headers(member: Member) -> tuple[dict[str, str], int]:
+def _headers(member: Member, most: int = BLOCK) -> tuple[dict[str, str], int]:
+    """Header lines up to an empty one, within ``most`` bytes, and how many bytes they take."""
     found, size = {}, 0
-    while line := member.line():
-        size += len(line.encode()) + 2
-        name, _, value = line.partition(":")
+    while line := member.line(most - size):
+        size += len(line)
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        if not name.strip():
+            break
         found[name.strip().lower()] = value.strip()
-    return found, size + 2
+    return found, size
 
 
 def read_records(stream, payloads: bool = False) -> Iterator[dict]:
     """The records of one archive in file order, as dictionaries with the columns of ``RECORDS``.
 
-    ``intact`` tells whether the payload has the length and digest its headers
-    state. A cut-off archive raises ValueError.
+    Archives of other tools may hold records of all types. The payload of an
+    HTTP message is what follows its headers, that of any other record its
+    whole block. ``intact`` tells whether the payload has the length and the
+    SHA-1 digest that its headers state; what they do not state is measured,
+    and is null for a revisit. A cut-off archive raises ValueError.
     """
     raw = stream.read(BLOCK)
     while raw:
         member = Member(stream, raw)
-        if not member.line().startswith("WARC/"):
+        if not member.line().startswith(b"WARC/"):
             raise ValueError("not a WARC record")
         head, _ = _headers(member)
-        status = member.line()
-        http, http_size = _headers(member)
+        block = int(head["content-length"])
+        is_http = head.get("content-type", "").lower().startswith("application/http")
+        http, http_size = _headers(member, block) if is_http else ({}, 0)
         sha1, size, kept = hashlib.sha1(), 0, []
-        for piece in member.pieces(int(head["content-length"]) - len(status.encode()) - 2 - http_size):
+        for piece in member.pieces(block - http_size):
             sha1.update(piece)
             size += len(piece)
             if payloads:
                 kept.append(piece)
         raw = member.rest() or stream.read(BLOCK)
         revisit = head["warc-type"] == "revisit"
-        digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
-        stated = int(http["content-length"])
+        length = http.get("content-length", "")
+        stated = int(length) if re.fullmatch("[0-9]{1,18}", length) else None
+        digest = _sha1(head.get("warc-payload-digest"))
+        measured = (None, None) if revisit else (size, sha1.hexdigest())
+        told = (measured[0] if stated is None else stated, digest or measured[1])
         yield {
-            "page_id": _page_id(head["warc-record-id"]),
+            "record_id": head.get("warc-record-id"),
+            "page_id": _page_id(head.get("warc-record-id")),
             "url": head.get("warc-target-uri"),
             "record_type": head["warc-type"],
             "refers_to": _page_id(head.get("warc-refers-to")),
-            "payload_bytes": stated,
-            "payload_digest": digest,
-            "intact": size == 0 if revisit else (size, sha1.hexdigest()) == (stated, digest),
+            "payload_bytes": told[0],
+            "payload_digest": told[1],
+            "intact": size == 0 if revisit else measured == told,
             "payload": b"".join(kept) if payloads and not revisit else None,
         }
 
@@ -206,7 +229,7 @@ def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+    return frame.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
 
 def mark_revisits(pages: DataFrame, from_bytes: int = REVISIT_FROM_BYTES) -> DataFrame:
