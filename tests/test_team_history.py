@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from zoneinfo import ZoneInfo, available_timezones
 
@@ -24,11 +25,11 @@ def _distance(a, b):
 
 def _features(rows):
     history = defaultdict(list)
-    for r in rows:
+    for r in sorted(rows, key=lambda x: (x.date, x.game_id)):
         history[r.team_id].append(r)
     zones, found = available_timezones(), {}
     for r in rows:
-        before = sorted((x for x in history[r.team_id] if x.date < r.date), key=lambda x: (x.date, x.game_id))
+        before = history[r.team_id][: bisect_left(history[r.team_id], r.date, key=lambda x: x.date)]
         met, five, last = [x for x in before if x.opponent_id == r.opponent_id], before[-5:], before[-1] if before else None
         instant = r.date.replace(tzinfo=dt.timezone.utc)
         found[r.game_id, r.team_id] = (
