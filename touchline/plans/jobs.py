@@ -299,6 +299,11 @@ def game_pair_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.game_pair_anomalies(layers.clean_scoreboard(spark, source_dir))
 
 
+def schedule_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games that book a team or a venue twice within three hours."""
+    return audits.schedule_conflicts(layers.clean_scoreboard(spark, source_dir))
+
+
 def conflicting_refetches(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.conflicting_refetches(layers.parsed_feed_rows(spark, source_dir))
 
