@@ -28,11 +28,12 @@ GAME = ("season", "league", "date", "game_id", "team_id", "opponent_id", "is_hom
 
 
 def with_leagues(games: DataFrame, leagues: DataFrame) -> DataFrame:
-    """One row per game of a known season and two teams: the columns of ``GAME``.
+    """One row per game of a known season and two teams: the columns of ``games`` and of ``GAME``.
 
     ``leagues`` has team_id and league. A game belongs to its row's team's
     league, to its opponent's if that is unknown or no league proper, and
-    else to the exhibitions. ``outcome`` is 1 for a win of team_id, 0.5 for a tie, else 0.
+    else to the exhibitions. ``within_league`` tells whether both teams are of
+    one league. ``outcome`` is 1 for a win of team_id, 0.5 for a tie, else 0.
     """
     reps = game_representatives(games).where("season is not null and team_id <> opponent_id")
     small = fits_broadcast(leagues)
@@ -41,19 +42,24 @@ def with_leagues(games: DataFrame, leagues: DataFrame) -> DataFrame:
         reps = reps.join(side, reps[key] == side[f"{name}_id"], "left")
     proper = [F.nullif(name, F.lit(EXHIBITION)) for name in ("_own", "_other")]
     difference = F.signum((F.col("team_score") - F.col("opponent_score")).cast("double"))
-    return reps.withColumns({"league": F.coalesce(*proper, F.lit(EXHIBITION)), "outcome": (difference + 1) / 2}).select(*GAME)
+    within = F.coalesce(F.col("_own") == F.col("_other"), F.lit(False))
+    return reps.withColumns({
+        "league": F.coalesce(*proper, F.lit(EXHIBITION)), "within_league": within, "outcome": (difference + 1) / 2,
+    }).drop("_own_id", "_own", "_other_id", "_other")
 
 
-def fold(games: DataFrame, groups: list[str], order: list[str], step: Callable[[], tuple], schema: str) -> DataFrame:
+def fold(
+    games: DataFrame, groups: list[str], order: list[str], step: Callable[[], tuple], schema: str, columns: tuple[str, ...] = GAME,
+) -> DataFrame:
     """Replay each group's games in ``order``.
 
     ``step`` makes a group's functions: one takes a game as a tuple of
-    ``GAME``, the other returns the group's result rows without the group columns.
+    ``columns``, the other returns the group's result rows without the group columns.
     """
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = play = finish = None
-        at = [GAME.index(c) for c in groups]
+        at = [columns.index(c) for c in groups]
         names = [c.split()[0] for c in schema.split(", ")]
         for batch in batches:
             for game in batch.itertuples(index=False, name=None):
@@ -66,14 +72,17 @@ def fold(games: DataFrame, groups: list[str], order: list[str], step: Callable[[
         if group is not None:
             yield pd.DataFrame([(*group, *row) for row in finish()], columns=names)
 
-    return games.select(*GAME).repartition(*groups).sortWithinPartitions(*groups, *order).mapInPandas(replay, schema)
+    return games.select(*columns).repartition(*groups).sortWithinPartitions(*groups, *order).mapInPandas(replay, schema)
 
 
-def ratings_by_season(games: DataFrame, update: float = UPDATE) -> DataFrame:
-    """Every team's rating after its last game of each season and league, all starting at 1500."""
+def records_by_season(games: DataFrame, update: float = UPDATE) -> DataFrame:
+    """Every team's rating, games and wins (a tie is half a win) after its last game of each season and league.
+
+    All start at 1500.
+    """
 
     def season() -> tuple:
-        ratings, played = defaultdict(lambda: START), defaultdict(int)
+        ratings, played, wins = defaultdict(lambda: START), defaultdict(int), defaultdict(float)
 
         def play(game: tuple) -> None:
             _, _, _, _, a, b, _, outcome = game
@@ -82,11 +91,18 @@ def ratings_by_season(games: DataFrame, update: float = UPDATE) -> DataFrame:
             ratings[b] -= gain
             played[a] += 1
             played[b] += 1
+            wins[a] += outcome
+            wins[b] += 1 - outcome
 
-        return play, lambda: [(team, rating, played[team]) for team, rating in ratings.items()]
+        return play, lambda: [(team, rating, played[team], wins[team]) for team, rating in ratings.items()]
 
     return fold(games, ["season", "league"], ["date", "game_id"], season,
-                "season bigint, league string, team_id bigint, rating double, games bigint")
+                "season bigint, league string, team_id bigint, rating double, games bigint, wins double")
+
+
+def ratings_by_season(games: DataFrame, update: float = UPDATE) -> DataFrame:
+    """Every team's rating after its last game of each season and league, and its games there."""
+    return records_by_season(games, update).drop("wins")
 
 
 def search_settings(

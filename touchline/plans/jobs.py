@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import parse_whole_number, standard_name
-from touchline.operators import analytics, audits, clean, elo, enrich, filters, ingest, pregame, quality, sketches
+from touchline.operators import analytics, audits, clean, elo, enrich, filters, ingest, pregame, quality, sketches, title_odds
 from touchline.operators.contracts import SCOREBOARD, TEAMS, VENUES
 from touchline.plans import layers
 from touchline.sources.tables import SCHEMAS, read_table
@@ -289,6 +289,11 @@ def elo_parameter_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return elo.search_settings(layers.league_games(spark, source_dir))
 
 
+def season_title_odds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the standings after week 9, how likely is each team to finish first in its league?"""
+    return title_odds.season_title_odds(layers.league_games(spark, source_dir))
+
+
 def strength_of_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.strength_of_schedule(layers.clean_scoreboard(spark, source_dir))
 
