@@ -74,3 +74,17 @@ def test_contract_checks_report_absent_columns(spark):
     got = {(r.check, r.column_name): r.violations for r in clean.contract_checks(df, TEAMS).collect()}
     assert got[("required_column", "team_name")] == 1 and got[("required_column", "team_id")] == 0
     assert got[("non_null", "team_id")] == 0
+
+
+def test_accounting_counts_only_in_final_tasks(spark, tmp_folder):
+    """Before a shuffle, the rows of a task that runs again would count twice."""
+    raw = _raw(spark, [
+        _row("1", "10", "11"), _row("1", "10", "11", ts="3"), _row("2", "10", "11", ts="TBD"), _row("x", "10", "11"),
+        _row("NA", "10", "11"), _row("3", "10", "11", os_="NA"), _row(None, "12", "11"),
+    ])
+    kept, nulls, counts = clean.clean_table_accounted(raw, SCOREBOARD)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "CollectMetrics" in plan and "CollectMetrics" not in plan[plan.rindex("Exchange"):]
+    kept.write.parquet(f"{tmp_folder}/kept")
+    assert counts.get == {"raw": 7, "valid": 2, "clean": 1}
+    assert {c: n for c, n in nulls.get.items() if n and c != "_rows"} == {"game_id": 2, "opponent_score": 1}

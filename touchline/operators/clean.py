@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,21 +122,6 @@ def check_columns(df: DataFrame, contract: Contract, stage: str = "before_cleani
         raise ContractViolation(f"{contract.table_name} ({stage}): the table lacks {', '.join(missing)}")
 
 
-def observed_nulls(df: DataFrame, contract: Contract):
-    """Attach an observation counting NULLs of the non-nullable columns.
-
-    Returns ``(df, observation)``; the counts are filled in by whatever
-    action consumes ``df`` (for example the write of the cleaned table), so
-    the check costs no extra pass over the data.
-    """
-    from pyspark.sql import Observation
-
-    cols = [c for c in contract.non_nullable if c in df.columns]
-    obs = Observation(f"nulls_{contract.table_name}")
-    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in cols] or [F.count(F.lit(1)).alias("_rows")]
-    return df.observe(obs, *aggs), obs
-
-
 def raise_on_nulls(counts: dict, contract: Contract, stage: str = "before_cleaning") -> None:
     for c in contract.non_nullable:
         n = counts.get(c, 0)
@@ -195,7 +180,13 @@ def parse_and_filter(prepared: DataFrame, contract: Contract) -> DataFrame:
     return drop_missing(coerce(prepared, contract), contract)
 
 
-def first_valid_per_key(prepared: DataFrame, contract: Contract, valid_obs=None) -> DataFrame:
+def _observed(df: DataFrame, into: Observation | None, **counts: Column) -> DataFrame:
+    return df if into is None else df.observe(into, *[c.alias(name) for name, c in counts.items()])
+
+
+def first_valid_per_key(
+    prepared: DataFrame, contract: Contract, arrived: Observation | None = None, valid: Observation | None = None
+) -> DataFrame:
     """Steps 4-6 with a single shuffle and the parsing after it.
 
     Only the key columns are parsed before the shuffle (they decide where a
@@ -204,19 +195,28 @@ def first_valid_per_key(prepared: DataFrame, contract: Contract, valid_obs=None)
     whose key does not parse can never be kept, so they get a per-row salt and
     cannot pile up in one partition. The window is ordered valid-first, then
     by input order, so its first row is the first valid row of the key.
+
+    ``arrived`` counts all rows (``_rows``) and the missing values of each
+    non-nullable column, ``valid`` the rows that parse. Both count after the
+    shuffle, so that counts stay exact when executors are lost: Spark adds up
+    each final task once, but a task before a shuffle every time it runs.
     """
     keys = [k for k in contract.dedupe_subset if k in prepared.columns]
+    required = [c for c in contract.non_nullable if c in prepared.columns]
+    arrivals = {"_rows": F.count(F.lit(1))} | {c: F.count_if(F.col(f"_no_{c}" if c in keys else c).isNull()) for c in required}
     if not keys:
-        return parse_and_filter(prepared, contract)
+        return _observed(parse_and_filter(_observed(prepared, arrived, **arrivals), contract), valid, n=F.count(F.lit(1)))
     key_contract = Contract(contract.table_name, tuple(keys), integer_columns=tuple(
         k for k in keys if k in contract.integer_columns), double_columns=tuple(
         k for k in keys if k in contract.double_columns), date_columns=tuple(k for k in keys if k in contract.date_columns))
-    keyed = coerce(prepared, key_contract)
+    # Parsed keys no longer tell a missing value from one that does not parse.
+    present = {f"_no_{k}": F.when(F.col(k).isNotNull(), True) for k in keys if k in required and arrived is not None}
+    keyed = coerce(prepared.withColumns(present) if present else prepared, key_contract)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
     keyed = keyed.withColumn("_salt", F.when(any_null, F.xxhash64(F.col(ORD))).otherwise(F.lit(0).cast("bigint")))
-    shuffled = keyed.repartition(*keys, "_salt")
+    shuffled = _observed(keyed.repartition(*keys, "_salt"), arrived, **arrivals).drop(*present)
     rest = Contract(
         contract.table_name, contract.columns,
         integer_columns=tuple(c for c in contract.integer_columns if c not in keys),
@@ -224,8 +224,7 @@ def first_valid_per_key(prepared: DataFrame, contract: Contract, valid_obs=None)
         date_columns=tuple(c for c in contract.date_columns if c not in keys),
     )
     typed = coerce(shuffled, rest).withColumn("_valid", valid_row(shuffled, contract))
-    if valid_obs is not None:
-        typed = typed.observe(valid_obs, F.count_if(F.col("_valid")).alias("n"))
+    typed = _observed(typed, valid, n=F.count_if(F.col("_valid")))
     w = Window.partitionBy(*keys, "_salt").orderBy(F.col("_valid").desc(), F.col(ORD))
     ranked = typed.withColumn("_rn", F.row_number().over(w))
     return ranked.where((F.col("_rn") == 1) & F.col("_valid")).drop("_rn", "_valid", "_salt")
@@ -235,26 +234,22 @@ def clean_table_accounted(raw: DataFrame, contract: Contract):
     """Clean with the contract check and the row accounting folded into the consuming action.
 
     Returns ``(clean, nulls, counts)``. The caller writes ``clean`` to a
-    staging location and calls ``raise_on_nulls(nulls.get, contract)`` before
-    publishing it; ``counts.get`` then has ``raw``, ``valid`` and ``clean``.
-    Absent required columns fail immediately.
+    staging location, without another shuffle, and calls
+    ``raise_on_nulls(nulls.get, contract)`` before publishing it;
+    ``counts.get`` then has ``raw``, ``valid`` and ``clean``. Absent required
+    columns fail immediately.
     """
-    from pyspark.sql import Observation
-
     prepared = prepare(raw, contract)
     check_columns(prepared, contract)
-    observed, nulls = observed_nulls(prepared, contract)
-    o_raw, o_valid, o_clean = Observation(), Observation(), Observation()
-    counted = observed.observe(o_raw, F.count(F.lit(1)).alias("n"))
-    kept = first_valid_per_key(counted, contract, valid_obs=o_valid)
-    kept = kept.observe(o_clean, F.count(F.lit(1)).alias("n"))
+    arrived, valid, clean = Observation(), Observation(), Observation()
+    kept = first_valid_per_key(prepared, contract, arrived, valid).observe(clean, F.count(F.lit(1)).alias("n"))
 
     class _Counts:
         @property
         def get(self) -> dict:
-            return {"raw": o_raw.get["n"], "valid": o_valid.get["n"], "clean": o_clean.get["n"]}
+            return {"raw": arrived.get["_rows"], "valid": valid.get["n"], "clean": clean.get["n"]}
 
-    return kept.select(*[c for c in contract.columns if c in kept.columns], ORD), nulls, _Counts()
+    return kept.select(*[c for c in contract.columns if c in kept.columns], ORD), arrived, _Counts()
 
 
 def metrics_row(contract: Contract, counts: dict) -> dict:
