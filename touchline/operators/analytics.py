@@ -264,17 +264,21 @@ def venue_scoring(games: DataFrame) -> DataFrame:
 
 
 def strength_of_schedule(games: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mean overall win rate of the opponents each team faced."""
+    """Mean overall win rate of the opponents each team faced.
+
+    Games are first reduced to pairs of teams, and only those meet the rates.
+    """
     from touchline.operators.enrich import sized_broadcast
 
-    g = games.where(F.col("team_id") != F.col("opponent_id"))
-    rates = g.groupBy("team_id").agg(
-        F.avg(F.when(F.col("team_score") > F.col("opponent_score"), 1.0).otherwise(0.0)).alias("opp_rate")
-    ).withColumnRenamed("team_id", "_opp")
-    joined = g.join(sized_broadcast(rates, max_rows), F.col("opponent_id") == F.col("_opp"), "left")
+    pairs = games.where(F.col("team_id") != F.col("opponent_id")).groupBy("team_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("_games"), F.count_if(F.col("team_score") > F.col("opponent_score")).alias("_wins")
+    )
+    rates = pairs.groupBy(F.col("team_id").alias("_opp")).agg((F.sum("_wins") / F.sum("_games")).alias("_rate"))
+    joined = pairs.join(sized_broadcast(rates, max_rows), F.col("opponent_id") == F.col("_opp"), "left")
+    rated = F.sum(F.when(F.col("_rate").isNotNull(), F.col("_games")))
     return joined.groupBy("team_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("games"),
-        F.avg("opp_rate").alias("opponent_win_rate"),
+        F.sum("_games").alias("games"),
+        (F.sum(F.col("_rate") * F.col("_games")) / rated).alias("opponent_win_rate"),
     )
 
 
