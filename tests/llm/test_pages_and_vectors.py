@@ -79,6 +79,19 @@ def test_search_is_exact(spark, monkeypatch):
     assert found == expected
 
 
+def test_search_sends_few_blocks_at_a_time(spark, monkeypatch):
+    """Each pair of blocks takes megabytes, so the number that Python gets at once must not grow with the table."""
+    monkeypatch.setattr(vector_search, "BLOCK", 8)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 8)
+    seen = []
+    write = vector_search.stored
+    monkeypatch.setattr(vector_search, "stored", lambda df, job: seen.append(
+        int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))) or write(df, job))
+    vectors = spark.range(64).selectExpr("id as vec_id", "array(id, 64 - id) as embedding")
+    assert vector_search.nearest_vectors(vectors, F.lit(True), top=2).count() == 128
+    assert seen[-1] == vector_search.PAIRS_AT_ONCE < int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     urls = [f"http://a{i}.org/good/{i}" for i in range(200)] + [f"http://b{i}.com/casino-win/{i}" for i in range(200)]
     urls += ["https://x.net/good/5", "https://x.net/casino-win/5", "http://sub.a.org/bad/1?q", "http://xorg/good/1"]
