@@ -24,6 +24,22 @@ def test_unified_broadcasts_checked_dimensions(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_games_are_shuffled_before_the_dimensions_widen_them(spark, data_dir, monkeypatch):
+    src = f"{data_dir}/sf0.001"
+    layers.unified(spark, src)  # stores the layers below it
+    plans, stored = [], layers.materialized
+
+    def planned(spark, source_dir, name, build, **how):
+        if name == "unified":
+            plans.append(build()._jdf.queryExecution().optimizedPlan().toString())
+        return stored(spark, source_dir, name, build, **how)
+
+    monkeypatch.setattr(layers, "materialized", planned)
+    layers.unified(spark, src)
+    assert plans[0].count("RepartitionByExpression") == 1
+    assert plans[0].index("Join LeftOuter") < plans[0].index("RepartitionByExpression")  # the plan lists inputs last
+
+
 def test_dimension_over_limit_is_not_broadcast(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     fact = layers.clean_scoreboard(spark, src)
