@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from touchline.operators import analytics, enrich
+from touchline.operators import analytics, enrich, pregame
 from touchline.operators.filters import GameFilter, filter_games
 from touchline.plans import jobs, layers
+from touchline.plans.refresh import UNIFIED_SCHEMA
 
 
 def _plan(df) -> str:
@@ -40,6 +41,12 @@ def test_games_are_shuffled_before_the_dimensions_widen_them(spark, data_dir, mo
     assert plans[0].index("Join LeftOuter") < plans[0].index("RepartitionByExpression")  # the plan lists inputs last
 
 
+def test_earlier_games_stay_out_of_the_joins_of_pregame_features(spark):
+    unified = spark.createDataFrame([], UNIFIED_SCHEMA)
+    plan = pregame.pregame_features(unified)._jdf.queryExecution().analyzed().toString()
+    assert "recent" in plan and "recent" not in plan[: plan.index("Join Inner")]
+
+
 def test_dimension_over_limit_is_not_broadcast(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     fact = layers.clean_scoreboard(spark, src)
