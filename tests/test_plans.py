@@ -86,3 +86,16 @@ def test_a_new_scoreboard_response_leaves_team_and_venue_layers(spark, data_dir,
     layers.read_table(spark, tmp_folder, "scoreboard_feed").limit(1).write.mode("append").parquet(f"{tmp_folder}/scoreboard_feed.parquet")
     changed = {n for n in names if layers.layer_path(spark, tmp_folder, n) != before[n]}
     assert changed == {"clean_scoreboard"}
+
+
+def test_reports_over_all_seasons_store_no_wide_table(spark, data_dir, monkeypatch):
+    src, stored, names = f"{data_dir}/sf0.001", layers.materialized, []
+
+    def noted(spark, source_dir, name, build, **how):
+        names.append(name)
+        return stored(spark, source_dir, name, build, **how)
+
+    monkeypatch.setattr(layers, "materialized", noted)
+    for report in (jobs.offense_vs_defense, jobs.approx_score_quantiles, jobs.two_team_comparison, jobs.venue_scoring):
+        assert not report(spark, src).isEmpty()
+    assert "clean_scoreboard" in names and "unified" not in names
