@@ -88,3 +88,10 @@ def test_accounting_counts_only_in_final_tasks(spark, tmp_folder):
     kept.write.parquet(f"{tmp_folder}/kept")
     assert counts.get == {"raw": 7, "valid": 2, "clean": 1}
     assert {c: n for c, n in nulls.get.items() if n and c != "_rows"} == {"game_id": 2, "opponent_score": 1}
+
+
+def test_both_sides_of_a_game_are_shuffled_together(spark):
+    cleaned = clean.clean_table(_raw(spark, [_row("1", "10", "11")]), SCOREBOARD, check=False)
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert len(dealt) == 1 and "game_id" in dealt[0] and "team_id" not in dealt[0]
