@@ -99,3 +99,10 @@ def test_reports_over_all_seasons_store_no_wide_table(spark, data_dir, monkeypat
     for report in (jobs.offense_vs_defense, jobs.approx_score_quantiles, jobs.two_team_comparison, jobs.venue_scoring):
         assert not report(spark, src).isEmpty()
     assert "clean_scoreboard" in names and "unified" not in names
+
+
+def test_venue_scoring_sorts_no_games(spark):
+    games = layers.filters.team_game_outcomes(spark.createDataFrame([], UNIFIED_SCHEMA).repartition(2))
+    plan = analytics.venue_scoring(games)._jdf.queryExecution().sparkPlan().toString()
+    sorting = [line for line in plan.splitlines() if "SortAggregate" in line]
+    assert not any("team_score" in line or "game_id" in line for line in sorting)
