@@ -79,3 +79,9 @@ def test_score_changes_do_not_depend_on_batches(spark, data_dir, tmp_folder, sca
         last[key] = score
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert expected or scale == "odd"
+
+
+def test_bookings_are_not_joined_with_each_other(spark):
+    games = spark.createDataFrame([], "game_id long, date timestamp, team_id long, opponent_id long, venue_id long")
+    plan = audits.schedule_conflicts(games.repartition(2))._jdf.queryExecution().analyzed().toString()
+    assert "Window" in plan and "Join" not in plan

@@ -127,43 +127,43 @@ def schedule_conflicts(games: DataFrame, hours: float = 3.0, days_at_once: int =
     """Games that start less than ``hours`` after or before another one of the same team or venue.
 
     ``clashes`` counts those other games; of them, ``nearest_game_id`` starts
-    closest in time. Games are first counted per id and start. The starts are
-    then compared within stretches of ``days_at_once`` days, each with the
-    starts just outside it, so one team or venue with a long history is spread
-    over many tasks and no pairs of games are formed.
+    closest in time. Games are compared within stretches of ``days_at_once``
+    days, each with the games just outside it, so one team or venue with a long
+    history is spread over many tasks. Windows over the starts find all that is
+    asked, so games are dealt out once and no pairs of them are formed.
     """
     reach = int(hours * 3_600_000_000)  # microseconds, as all times below
     stretch = max(days_at_once * 86_400_000_000, reach)
-    key, at = ["role", "key_id"], ["role", "key_id", "start"]
 
     def uses(role: str, column: str):
         return F.struct(F.lit(role).alias("role"), F.col(column).alias("key_id"))
 
     booked = games.select("game_id", F.unix_micros("date").alias("start"), F.inline(F.array(
         uses("team", "team_id"), uses("team", "opponent_id"), uses("venue", "venue_id"),
-    ))).where("key_id is not null").groupBy(*key, "game_id").agg(F.min("start").alias("start"))
+    ))).where("key_id is not null").groupBy("role", "key_id", "game_id").agg(F.min("start").alias("start"))
 
-    starts = booked.groupBy(*at).agg(F.count(F.lit(1)).alias("games"), F.min("game_id").alias("first"))
     own, low, high = (F.floor((F.col("start") + d) / stretch) for d in (0, -reach, reach))
-    spread = starts.withColumn("own", own).withColumn("part", F.explode(F.array_distinct(F.array(own, low, high))))
-    ordered = Window.partitionBy(*key, "part").orderBy("start")
-    start = F.struct("start", "first")
-    close = spread.select(
-        "*", F.sum("games").over(ordered.rangeBetween(1 - reach, reach - 1)).alias("around"),
-        F.lag(start).over(ordered).alias("before"), F.lead(start).over(ordered).alias("after"),
-    ).where("part = own and around > 1").drop("own", "part")
-
-    clashing = booked.join(close, at)
-    second = clashing.where("games > 1 and game_id > first").groupBy(*at).agg(F.min("game_id").alias("second"))
-    together = F.when(F.col("games") > 1, F.struct(
-        F.lit(0).cast("bigint").alias("gap"), F.when(F.col("game_id") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("id")))
-
-    def neighbour(name: str):
-        gap = F.abs(F.col(name)["start"] - F.col("start"))
-        return F.when(gap < reach, F.struct(gap.alias("gap"), F.col(name)["first"].alias("id")))
-
-    nearest = F.array_min(F.array_compact(F.array(together, neighbour("before"), neighbour("after"))))
-    return clashing.join(second, at, "left").withColumn("nearest", nearest).select(
+    spread = booked.withColumn("part", F.explode(F.array_distinct(F.array(own, low, high))))
+    stretches = Window.partitionBy("role", "key_id", "part")
+    by_start = stretches.orderBy("start")
+    game, latest_first_id = F.struct("start", "game_id"), F.struct("start", (-F.col("game_id")).alias("id"))
+    seen = spread.select(
+        "*", F.count(F.lit(1)).over(by_start.rangeBetween(1 - reach, reach - 1)).alias("around"),
+        F.min("game_id").over(by_start.rangeBetween(0, 0)).alias("first"),
+        F.lead(game).over(stretches.orderBy("start", "game_id")).alias("next"),
+        F.max(latest_first_id).over(by_start.rangeBetween(1 - reach, -1)).alias("before"),
+        F.min(game).over(by_start.rangeBetween(1, reach - 1)).alias("after"),
+    ).where((F.col("part") == own) & (F.col("around") > 1))
+
+    def at(gap, game_id):
+        return F.when(game_id.isNotNull(), F.struct(gap.alias("gap"), game_id.alias("id")))
+
+    together = F.when(F.col("game_id") > F.col("first"), F.col("first")).when(F.col("next.start") == F.col("start"), F.col("next.game_id"))
+    nearest = F.array_min(F.array_compact(F.array(
+        at(F.lit(0).cast("bigint"), together), at(F.col("start") - F.col("before.start"), -F.col("before.id")),
+        at(F.col("after.start") - F.col("start"), F.col("after.game_id")),
+    )))
+    return seen.withColumn("nearest", nearest).select(
         "role", "key_id", "game_id", (F.col("around") - 1).alias("clashes"),
         F.col("nearest.id").alias("nearest_game_id"), (F.col("nearest.gap") / 60_000_000).alias("gap_minutes"),
     )
