@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,11 @@ def test_chances_of_a_league_sum_to_one_whatever_open_games_ended(spark, data_di
     assert rows and all(s == pytest.approx(1) for s in sums.values())
     other = layers.league_games(spark, source).withColumn("outcome", F.when(F.col("week") > 9, 0.5).otherwise(F.col("outcome")))
     assert set(title_odds.season_title_odds(other).collect()) == set(rows)
+
+
+def test_games_drawn_together_each_have_one_winner():
+    games = [(1, 2, 0.75), (1, 2, 0.75), (2, 3, 0.5), (3, 1, 1.0)]
+    wins = title_odds.play_out(np.random.default_rng(1), games, 40_000)
+    assert (sum(wins.values()) == len(games)).all()
+    assert {t: w.mean() for t, w in wins.items()} == pytest.approx({1: 1.5, 2: 1.0, 3: 1.5}, abs=0.02)
+    assert set(wins[1]) == {0, 1, 2}

@@ -21,6 +21,7 @@ from touchline.operators.analytics import game_representatives
 from touchline.operators.enrich import fits_broadcast, sized_broadcast
 
 START, UPDATE = 1500.0, 20.0
+RESULT_ROWS = 10_000
 EXHIBITION = "EXHIBITION"  # the list of teams that belong to no league
 UPDATES, HOME_ADVANTAGES, CARRIES = (10, 20, 40), (0, 40, 80), (0.0, 0.5, 1.0)
 
@@ -61,16 +62,20 @@ def fold(
         group = play = finish = None
         at = [columns.index(c) for c in groups]
         names = [c.split()[0] for c in schema.split(", ")]
+        done: list = []  # small groups share a result frame
         for batch in batches:
             for game in batch.itertuples(index=False, name=None):
                 own = tuple(game[i] for i in at)
                 if own != group:
                     if group is not None:
-                        yield pd.DataFrame([(*group, *row) for row in finish()], columns=names)
+                        done += [(*group, *row) for row in finish()]
+                    if len(done) >= RESULT_ROWS:
+                        yield pd.DataFrame(done, columns=names)
+                        done = []
                     group, (play, finish) = own, step()
                 play(game)
         if group is not None:
-            yield pd.DataFrame([(*group, *row) for row in finish()], columns=names)
+            yield pd.DataFrame(done + [(*group, *row) for row in finish()], columns=names)
 
     return games.select(*columns).repartition(*groups).sortWithinPartitions(*groups, *order).mapInPandas(replay, schema)
 

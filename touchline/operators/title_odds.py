@@ -20,10 +20,26 @@ from touchline.operators.elo import START, fold, records_by_season
 REGULAR_SEASON = 2
 MID_SEASON = 9
 PARTS, PLAYOUTS = 8, 2048  # 16,384 seasons put the standard error of a chance below 0.004
+AT_ONCE = 128  # games drawn in one step
 
 ROW = ("season", "league", "part", "is_pair", "a", "b", "games", "rating", "wins")
 
 
+def play_out(draws: np.random.Generator, games: list[tuple], playouts: int) -> dict:
+    """The wins that each team takes from ``games`` in every play-out.
+
+    A game is (team, opponent, the team's chance to win). All are drawn at once.
+    """
+    chances = np.array([g[2] for g in games], np.float32)[:, None]
+    won = (draws.random((len(games), playouts), np.float32) < chances).astype(np.float32)
+    place = {team: i for i, team in enumerate(dict.fromkeys(t for g in games for t in g[:2]))}
+    sign, away = np.zeros((len(place), len(games)), np.float32), np.zeros((len(place), 1), np.float32)
+    for i, (a, b, _) in enumerate(games):  # the opponent wins what the team does not
+        sign[place[a], i], sign[place[b], i] = 1, -1
+        away[place[b]] += 1
+    return dict(zip(place, sign @ won + away))
+
+
 def season_title_odds(games: DataFrame, week: int = MID_SEASON, parts: int = PARTS, playouts: int = PLAYOUTS) -> DataFrame:
     """Each team's wins up to ``week``, open games, expected final wins and chance of the title.
 
@@ -48,6 +64,12 @@ def season_title_odds(games: DataFrame, week: int = MID_SEASON, parts: int = PAR
         ratings, now, left, expected = defaultdict(lambda: START), defaultdict(float), defaultdict(int), defaultdict(float)
         totals: dict = defaultdict(lambda: np.zeros(playouts))
         draws: list = []
+        waiting: list = []
+
+        def draw() -> None:
+            for team, wins in play_out(draws[0], waiting, playouts).items():
+                totals[team] += wins
+            waiting.clear()
 
         def play(row: tuple) -> None:
             season, league, part, is_pair, a, b, games, rating, wins = row
@@ -58,13 +80,17 @@ def season_title_odds(games: DataFrame, week: int = MID_SEASON, parts: int = PAR
             if not draws:
                 draws.append(np.random.default_rng(zlib.crc32(f"{season} {part} {league}".encode())))
             chance = 1 / (1 + 10 ** ((ratings[b] - ratings[a]) / 400))
-            won = draws[0].binomial(games, chance, playouts)
-            for team, share, got in ((a, chance, won), (b, 1 - chance, games - won)):
+            for team, share in ((a, chance), (b, 1 - chance)):
                 left[team] += games
                 expected[team] += games * share
-                totals[team] += got
+            for _ in range(games):
+                waiting.append((a, b, chance))
+                if len(waiting) == AT_ONCE:
+                    draw()
 
         def finish() -> list:
+            if waiting:
+                draw()
             most, level = np.full(playouts, -1.0), np.zeros(playouts)
             for own in totals.values():
                 level = np.where(own > most, 1, level + (own == most))
